@@ -16,7 +16,6 @@ pandas UDFs; Spark partitions the records and keeps every other column in the JV
 
 from __future__ import annotations
 
-import codecs
 import sys
 
 import pandas as pd
@@ -44,14 +43,14 @@ PUSH_MESSAGE = T.StructType(
 
 DECODED = T.StructType([T.StructField("ok", T.BooleanType(), False)] + PUSH_MESSAGE.fields)
 
-_ERRORS = "tidepool.replace_per_byte"
+# Each byte that is not part of valid UTF-8 decodes to a lone surrogate U+DC80..U+DCFF
+# under "surrogateescape"; these are then replaced one for one by U+FFFD.
+_INVALID_BYTES = {code: "\ufffd" for code in range(0xDC80, 0xDD00)}
 
 
-def _replace_per_byte(err: UnicodeDecodeError):
-    return "�" * (err.end - err.start), err.end
-
-
-codecs.register_error(_ERRORS, _replace_per_byte)
+def utf8_text(data: bytes) -> str:
+    """UTF-8 text with one U+FFFD per invalid byte."""
+    return data.decode("utf-8", "surrogateescape").translate(_INVALID_BYTES)
 
 
 class MalformedPayload(ValueError):
@@ -125,7 +124,7 @@ def decode_push(buf: bytes | None) -> dict | None:
                 size, i = _varint(buf, i)
                 if i + size > n:
                     raise MalformedPayload("truncated string")
-                out[spec[0]] = buf[i:i + size].decode("utf-8", _ERRORS)
+                out[spec[0]] = utf8_text(buf[i:i + size])
                 i += size
             elif spec and spec[1] == "int32" and wire == 0:
                 raw, i = _varint(buf, i)

@@ -71,7 +71,9 @@ def upsert_topic_table(records: DataFrame, key_schema: str, value_schema: str,
     latest = (records.withColumn("_k", key).where(F.col("_k").isNotNull())
               .groupBy("_k").agg(last.alias("_r"))
               .where(F.col("_r.value").isNotNull()))
-    decoded = F.from_json(F.col("_r.value").cast("string"), value_schema)
+    # Writers may leave raw control characters (tabs) inside JSON strings; keep them.
+    decoded = F.from_json(F.col("_r.value").cast("string"), value_schema,
+                          {"allowUnquotedControlChars": "true"})
     return latest.select(F.col("_k").alias(key_field), decoded.alias("_v")).select(
         key_field, *[F.col(f"_v.{c}") for c in _field_names(value_schema) if c != key_field])
 
