@@ -167,15 +167,12 @@ def encode_push(row: dict) -> bytes:
 
 @F.pandas_udf(DECODED)
 def _decode_udf(values: pd.Series) -> pd.DataFrame:
-    rows = []
-    for v in values:
-        d = decode_push(v)
-        rows.append({"ok": d is not None, **(d or {})})
-    frame = pd.DataFrame(rows, columns=[f.name for f in DECODED.fields])
+    decoded = [decode_push(v) for v in values]
+    columns = {"ok": pd.Series([d is not None for d in decoded], dtype=bool)}
     for _, name, kind in PUSH_FIELDS:
-        if kind == "int32":
-            frame[name] = frame[name].astype("Int32")
-    return frame
+        data = [None if d is None else d[name] for d in decoded]
+        columns[name] = pd.Series(data, dtype="Int32" if kind == "int32" else object)
+    return pd.DataFrame(columns)
 
 
 @F.pandas_udf(T.BinaryType())
