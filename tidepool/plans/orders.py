@@ -150,20 +150,21 @@ def landing_batch_handler(spark: SparkSession, table: str, path: str, checkpoint
             records = (records.join(F.broadcast(marks), F.col("partition") == F.col("_p"), "left")
                        .where(F.col("_o").isNull() | (F.col("offset") > F.col("_o")))
                        .drop("_p", "_o"))
-        records = records.persist()
+        rows = landing_rows(records).persist()
         try:
-            rows = landing_rows(records)
             staged = f"{checkpoint.rstrip('/')}/staging/batch-{batch_id:012d}"
             FileSystem(spark, staged).delete(staged, True)
-            (rows.select("user_id", "order_amount", "dt", "hr")
+            # Rebalance on the partition values: adaptive execution merges small hours
+            # into one file each and splits a hot hour over several tasks.
+            (rows.select("user_id", "order_amount", "dt", "hr").hint("rebalance", "dt", "hr")
              .write.partitionBy("dt", "hr").parquet(staged))
             move_batch_files(spark, staged, path, batch_id)
             if after_write is not None:
                 after_write(batch_id)
-            touched = (rows.groupBy("dt", "hr").agg(F.max("log_ts").alias("m")).collect())
-            offsets = records.groupBy("partition").agg(F.max("offset").alias("o")).collect()
+            touched = rows.groupBy("dt", "hr").agg(F.max("log_ts").alias("m")).collect()
         finally:
-            records.unpersist()
+            rows.unpersist()
+        offsets = records.groupBy("partition").agg(F.max("offset").alias("o")).collect()
         times = [r["m"] for r in touched if r["m"] is not None]
         if times:
             top = max(times)
@@ -254,8 +255,7 @@ def backfill_day(spark: SparkSession, table: str, path: str, records: DataFrame,
     spark.catalog.dropTempView(view)
     hours = [r["hr"] for r in spark.read.schema(LANDED_SCHEMA).parquet(path)
              .where(F.col("dt") == day).select("hr").distinct().collect() if r["hr"] is not None]
-    for hr in hours:
-        PC.commit_partition(spark, table, path, day, hr)
+    PC.commit_partitions(spark, table, path, [(day, hr) for hr in hours])
 
 
 def order_partition_backfill(spark: SparkSession, root: str, day: str = "2026-03-03") -> DataFrame:

@@ -111,12 +111,22 @@ def partition_folder(table_path: str, dt: str | None, hr: str | None) -> str:
     return f"{table_path.rstrip('/')}/dt={dt or DEFAULT_PARTITION}/hr={hr or DEFAULT_PARTITION}"
 
 
+def commit_partitions(spark: SparkSession, table: str, table_path: str,
+                      partitions: list[tuple[str, str]]) -> None:
+    """Register the partitions in the catalog (one statement), then write their success markers."""
+    if not partitions:
+        return
+    specs = " ".join(f"PARTITION (dt={_sql_text(dt)}, hr={_sql_text(hr)})" for dt, hr in partitions)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+    fs = FileSystem(spark, table_path)
+    for dt, hr in partitions:
+        fs.touch(f"{partition_folder(table_path, dt, hr)}/_SUCCESS")
+
+
 def commit_partition(spark: SparkSession, table: str, table_path: str,
                      dt: str, hr: str) -> None:
-    """Register the partition in the catalog, then write its success marker."""
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION "
-              f"(dt={_sql_text(dt)}, hr={_sql_text(hr)})")
-    FileSystem(spark, table_path).touch(f"{partition_folder(table_path, dt, hr)}/_SUCCESS")
+    """Register one partition in the catalog, then write its success marker."""
+    commit_partitions(spark, table, table_path, [(dt, hr)])
 
 
 def is_committed(spark: SparkSession, table: str, table_path: str, dt: str | None,
@@ -145,9 +155,9 @@ def commit_due(spark: SparkSession, table: str, table_path: str, state: CommitSt
     done, still = [], []
     for dt, hr in state.pending:
         if partition_time(dt, hr) is not None and (flush or is_due(dt, hr, wm, delay_seconds)):
-            commit_partition(spark, table, table_path, dt, hr)
             done.append((dt, hr))
         else:
             still.append((dt, hr))
+    commit_partitions(spark, table, table_path, done)
     state.pending = still
     return done
