@@ -61,29 +61,50 @@ def variant_timestamp_ms(v: Column) -> Column:
                   canonical.try_cast("timestamp_ntz"))
 
 
-def decode_orders(records: DataFrame) -> DataFrame:
-    """Topic records with their decoded order fields and an ``accepted`` flag.
+RECORD_ID = ["topic", "partition", "offset"]
 
-    Keeps ``partition``, ``offset`` and ``value`` so that callers can split the
-    records into decoded rows and quarantined payloads.
-    """
-    obj = payload_object(F.col("value"))
-    return (records
-            .select("partition", "offset", "value", obj.alias("_o"))
-            .select("partition", "offset", "value",
-                    F.col("_o").isNotNull().alias("accepted"),
-                    variant_text(F.col("_o.user_id")).alias("user_id"),
-                    variant_decimal_number(F.col("_o.order_amount")).alias("order_amount"),
-                    variant_timestamp_ms(F.col("_o.log_ts")).alias("log_ts")))
 
+def decode_orders(records: DataFrame) -> DataFrame:
+    """Topic records with ``order``: the decoded fields, or NULL for a rejected payload.
 
-def accepted_orders(records: DataFrame) -> DataFrame:
-    """Decoded order rows of the accepted payloads: partition, offset, user_id, order_amount, log_ts."""
-    return (decode_orders(records).where("accepted")
-            .select("partition", "offset", "user_id", "order_amount", "log_ts"))
+    The payload is parsed once per record, in a projection; callers keep or drop
+    records with a generator over ``order`` (zero or one row per record), which the
+    optimizer cannot move below the parse.
+    """
+    parsed = records.select("topic", "partition", "offset", "value",
+                            payload_object(F.col("value")).alias("_o"))
+    order = F.when(F.col("_o").isNotNull(), F.struct(
+        variant_text(F.col("_o.user_id")).alias("user_id"),
+        variant_decimal_number(F.col("_o.order_amount")).alias("order_amount"),
+        variant_timestamp_ms(F.col("_o.log_ts")).alias("log_ts")))
+    return parsed.select("topic", "partition", "offset", "value", order.alias("order"))
+
+
+def accepted_orders(records: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Decoded order rows of the accepted payloads: partition, offset, user_id, order_amount, log_ts.
+
+    With ``dedupe`` a record read twice (same topic, partition and offset) gives one
+    row. A re-read record is an exact copy, so copies are dropped after decoding with
+    a hash-aggregated ``distinct`` over the small decoded rows: the exchange carries
+    no payloads, and the copies are combined before it.
+    """
+    decoded = decode_orders(records)
+    # The record id passes through the generator unchanged, so an exchange on it
+    # before decoding still serves the grouping below.
+    rows = decoded.select(*RECORD_ID, F.explode(F.filter(F.array("order"), lambda o: o.isNotNull()))
+                          .alias("o")).select(*RECORD_ID, "o.*")
+    if dedupe:
+        rows = rows.distinct()
+    return rows.drop("topic")
 
 
-def rejected_orders(records: DataFrame) -> DataFrame:
+def rejected_orders(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Records whose payload is not a JSON object: partition, offset and the raw value."""
-    return (decode_orders(records).where(~F.col("accepted"))
-            .select("partition", "offset", "value"))
+    decoded = decode_orders(records)
+    raw = F.struct("value")
+    rows = decoded.select(*RECORD_ID, F.explode(F.filter(F.array(F.when(F.col("order").isNull(), raw)),
+                                                         lambda o: o.isNotNull())).alias("r")
+                          ).select(*RECORD_ID, "r.value")
+    if dedupe:
+        rows = rows.distinct()
+    return rows.drop("topic")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from .. import session as S
 from ..functions.json_payload import accepted_orders, rejected_orders
 from ..operators import orders as O
-from ..sources.topic import distinct_records, landed_records, typed_records
+from ..sources.topic import distinct_records, landed_records, spread, typed_records
 from ..streaming import partition_commit as PC
 from ..streaming.runner import start_foreach_batch, start_to_files, wait
 from ..sinks.files import FileSystem, move_batch_files
@@ -27,12 +27,12 @@ COMMIT_DELAY_S = 5
 # ---------------------------------------------------------------- inputs
 
 def order_records(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct order-topic records, batch."""
-    return distinct_records(landed_records(spark, table_path(root, ORDER_TOPIC)))
+    """Order-topic records as stored, copies included, spread for decoding."""
+    return spread(landed_records(spark, table_path(root, ORDER_TOPIC)))
 
 
 def order_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted order rows: partition, offset, user_id, order_amount, log_ts."""
+    """Accepted order rows, each record once: partition, offset, user_id, order_amount, log_ts."""
     return accepted_orders(order_records(spark, root))
 
 
@@ -89,7 +89,7 @@ def order_running_count(spark: SparkSession, root: str) -> DataFrame:
     """
     run = S.fresh_dir(spark, "order-running-count")
     stream = landed_records(spark, stream_path(root, ORDER_TOPIC), stream=True)
-    counts = O.running_count(accepted_orders(distinct_records(stream)))
+    counts = O.running_count(accepted_orders(distinct_records(stream), dedupe=False))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
@@ -105,7 +105,8 @@ def order_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Watermark report of the order stream after all input, kept by a streaming aggregate."""
     run = S.fresh_dir(spark, "order-watermark")
     stream = landed_records(spark, stream_path(root, ORDER_TOPIC), stream=True)
-    summary = O.watermark_summary(accepted_orders(distinct_records(stream)), WATERMARK_LAG_S)
+    summary = O.watermark_summary(accepted_orders(distinct_records(stream), dedupe=False),
+                                  WATERMARK_LAG_S)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{run}/summary")
@@ -123,7 +124,7 @@ def create_landing_table(spark: SparkSession, table: str, path: str) -> None:
 
 
 def landing_rows(records: DataFrame) -> DataFrame:
-    """Accepted rows with their hour partition: user_id, order_amount, dt, hr, log_ts."""
+    """Accepted rows, each record once, with their hour partition."""
     rows = O.with_hour_partition(accepted_orders(records))
     return rows.select("user_id", "order_amount", "dt", "hr", "log_ts", "partition", "offset")
 
@@ -143,7 +144,7 @@ def landing_batch_handler(spark: SparkSession, table: str, path: str, checkpoint
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state = PC.load_state(spark, checkpoint, before_batch=batch_id)
-        records = distinct_records(batch)
+        records = spread(batch)
         if state.offsets:
             marks = spark.createDataFrame(
                 [(int(p), int(o)) for p, o in state.offsets.items()], "_p int, _o bigint")
@@ -247,7 +248,7 @@ def backfill_day(spark: SparkSession, table: str, path: str, records: DataFrame,
     Only that day's partitions are replaced; the day's partitions are registered
     again and get their success markers.
     """
-    rows = landing_rows(distinct_records(records)).where(F.col("dt") == day)
+    rows = landing_rows(records).where(F.col("dt") == day)
     view = f"_backfill_{abs(hash((table, day))) % 10**8}"
     rows.select("user_id", "order_amount", "hr").createOrReplaceTempView(view)
     spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dt='{day}', hr) "

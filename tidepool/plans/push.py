@@ -14,6 +14,7 @@ from ..functions.random_columns import random_columns
 from ..operators import push as U
 from ..sinks.topic import write_kafka, write_record_files
 from ..streaming.runner import start_to_files, wait
+from ..sources.topic import spread
 from ..tables import TOPIC_RECORD, stream_path, table_path
 
 FIELD_NAMES = [name for _, name, _ in PUSH_FIELDS]
@@ -23,7 +24,8 @@ HOUR_FOLDER = "yyyy-MM-dd--HH"
 
 
 def push_records(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(TOPIC_RECORD).parquet(table_path(root, "push_topic"))
+    """Push-topic records, spread for decoding."""
+    return spread(spark.read.schema(TOPIC_RECORD).parquet(table_path(root, "push_topic")))
 
 
 def decode(records: DataFrame) -> DataFrame:

@@ -45,6 +45,25 @@ def landed_records(spark: SparkSession, path: str, stream: bool = False,
     return reader.parquet(path)
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Records spread over the session's parallelism when the input has fewer splits.
+
+    Decoding payloads is CPU work done per record. An input of a few large files (or
+    a topic with few partitions) gives fewer read tasks than cores; an exchange of the
+    raw records then lets every core decode. It hashes the record id, which keeps
+    the exchange deterministic under task retries without sorting payloads, puts
+    copies of a record together, and already satisfies a later grouping by the
+    record id. Inputs that have enough splits are returned unchanged, so no shuffle
+    is added at scale.
+    """
+    if records.isStreaming:
+        return records
+    target = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < target:
+        return records.repartition(target, *RECORD_ID)
+    return records
+
+
 def distinct_records(records: DataFrame, copy_window: str = "2 hours") -> DataFrame:
     """One row per (topic, partition, offset).
 
