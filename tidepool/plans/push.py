@@ -34,14 +34,24 @@ def decode(records: DataFrame) -> DataFrame:
 
 
 def decoded_messages(records: DataFrame, with_timestamp: bool = False) -> DataFrame:
-    """Accepted messages: partition, offset[, timestamp] and the six fields."""
+    """Accepted messages: partition, offset[, timestamp] and the six fields.
+
+    Records are kept with a generator over the decoded struct (zero or one row per
+    record), so the optimizer cannot move the keep-or-drop test below the decoder,
+    which therefore runs once per record.
+    """
     extra = ["timestamp"] if with_timestamp else []
-    return (decode(records).where(F.col("m.ok"))
-            .select("partition", "offset", *extra, *[F.col(f"m.{n}").alias(n) for n in FIELD_NAMES]))
+    kept = F.explode(F.filter(F.array("m"), lambda m: m["ok"])).alias("_m")
+    return (decode(records).select("partition", "offset", *extra, kept)
+            .select("partition", "offset", *extra, *[F.col(f"_m.{n}").alias(n) for n in FIELD_NAMES]))
 
 
 def rejected_messages(records: DataFrame) -> DataFrame:
-    return decode(records).where(~F.col("m.ok")).select("partition", "offset", "value")
+    """Records whose payload does not decode into a complete message: partition, offset, value."""
+    dropped = F.explode(F.filter(F.array(F.struct(F.col("m.ok").alias("ok"), F.col("value"))),
+                                 lambda r: ~r["ok"])).alias("_r")
+    return decode(records).select("partition", "offset", dropped).select("partition", "offset",
+                                                                         "_r.value")
 
 
 def encode(messages: DataFrame) -> DataFrame:
