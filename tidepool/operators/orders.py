@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timeparts import day_text, hour_text
+from ..session import materialize
 from .ranking import top_n
 
 # Offsets per block when scanning a topic partition in offset order.
@@ -82,11 +83,17 @@ def late_rows(orders: DataFrame, delay_seconds: int = 5,
     from a per-block summary, so no task holds a whole partition.
     """
     timed = (orders.where(F.col("log_ts").isNotNull())
-             .withColumn("_blk", F.floor(F.col("offset") / block_offsets)))
-    inner = Window.partitionBy("partition", "_blk").orderBy("offset").rowsBetween(
-        Window.unboundedPreceding, -1)
-    timed = timed.withColumn("_in", F.max("log_ts").over(inner))
-    blocks = timed.groupBy("partition", "_blk").agg(F.max("log_ts").alias("_bmax"))
+             .withColumn("_blk", F.floor(F.col("offset") / block_offsets))
+             .repartition("partition", "_blk"))
+    timed = materialize(timed)
+    ordered = Window.partitionBy("partition", "_blk").orderBy("offset")
+    inner = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("partition", "_blk")
+    timed = (timed.withColumn("_in", F.max("log_ts").over(inner))
+             .withColumn("_bmax", F.max("log_ts").over(whole))
+             .withColumn("_first", F.row_number().over(ordered) == 1))
+    # One row per block, taken from the same exchange and window as the rows.
+    blocks = timed.where("_first").select("partition", "_blk", "_bmax")
     earlier = Window.partitionBy("partition").orderBy("_blk").rowsBetween(
         Window.unboundedPreceding, -1)
     blocks = blocks.select(F.col("partition").alias("_p"), F.col("_blk").alias("_b"),

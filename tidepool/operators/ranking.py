@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 # Largest per-partition count table that is broadcast to the numbering join.
 BROADCAST_ROWS = 200_000
 
@@ -39,6 +41,8 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order: list[Colum
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    # Counted and joined below: materialized so the positions are computed once.
+    ranged = materialize(ranged)
     counts = (ranged.groupBy("_pid", *group_cols)
               .agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_cnt")))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(

@@ -68,3 +68,14 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and return a DataFrame reading it back.
+
+    Used where one input feeds two branches of a plan (rows and their per-block
+    summaries): the input is computed once, keeps its partitioning, and a lost
+    executor does not force recomputing it from the source.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

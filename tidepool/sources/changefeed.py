@@ -24,7 +24,8 @@ def table_events(feed: DataFrame, database: str, table: str,
     events = feed.where((F.col("db") == database) & (F.col("tbl") == table))
     if events.isStreaming:
         return events.withWatermark("ts", copy_window).dropDuplicatesWithinWatermark(["pos"])
-    return events.dropDuplicates(["pos"])
+    # A redelivered event is an exact copy, so a hash-aggregated distinct drops it.
+    return events.distinct()
 
 
 def event_key(key_field: str = "id") -> Column:
