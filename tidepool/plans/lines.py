@@ -107,7 +107,6 @@ def left_join_batch_handler(spark: SparkSession, state: str, out: str, mode: str
         later = (L.user_behavior_left_join(old_u, behaviors)
                  .where(F.col("behavior_seq").isNotNull()))
         had = old_b.select("user_id").distinct()
-        has = all_b.select("user_id").distinct()
         padded_new = (L.user_behavior_left_join(users, all_b).where(F.col("behavior_seq").isNull()))
         first_time = (behaviors.select("user_id").distinct().join(had, "user_id", "left_anti"))
         withdrawn = (old_u.join(first_time, "user_id", "left_semi")
@@ -115,7 +114,6 @@ def left_join_batch_handler(spark: SparkSession, state: str, out: str, mode: str
                              F.lit(None).cast("bigint").alias("behavior_seq"),
                              F.lit(None).cast("bigint").alias("item_id"),
                              F.lit(None).cast("string").alias("behavior")))
-        del has
         changes = (pairs.withColumn("sign", F.lit(1))
                    .unionByName(later.withColumn("sign", F.lit(1)))
                    .unionByName(padded_new.withColumn("sign", F.lit(1)))
