@@ -120,3 +120,27 @@ def test_history_blocks_do_not_change_anomalies(spark, sf01):
     events = exam_events(spark, sf01)
     assert bag(C.feed_anomalies(events, block_rows=64).collect()) == \
         bag(C.feed_anomalies(events).collect())
+
+
+def test_changelog_sink_replays_replace_their_batch(spark, scratch):
+    from tidepool.plans.scores import changelog_sink, read_changelog
+    tables = ChangelogTables(spark, f"{scratch}/state", "school", "exam_score", 2)
+    sink = changelog_sink(f"{scratch}/changes")
+    batches = [[ev(1, "r", after=(1, "a", "F", 50.0)), ev(2, "r", after=(2, "b", "F", 40.0))],
+               [ev(3, "d", before=(1, None, None, None))]]
+    for i, events in enumerate(batches):
+        result = tables.apply(spark.createDataFrame(events, CHANGE_EVENT), i)
+        sink(result.board_changes, i)
+        sink(result.board_changes, i)
+    rows = sorted(tuple(r) for r in read_changelog(spark, f"{scratch}/changes").collect())
+    assert rows == [("c", "F", "a", 50.0, 1, 0), ("c", "F", "b", 40.0, 2, 0),
+                    ("d", "F", "b", 40.0, 2, 1), ("u", "F", "b", 40.0, 1, 1)]
+
+
+def test_catalog_listing(spark):
+    from tidepool.sinks.catalog import table_columns, use_database
+    use_database(spark, "tidepool_catalog_test")
+    spark.sql("CREATE TABLE IF NOT EXISTS t1 (a INT, dt STRING) USING parquet PARTITIONED BY (dt)")
+    cols = {(r["table"], r["column"], r["is_partition"]) for r in table_columns(spark).collect()}
+    assert cols == {("t1", "a", False), ("t1", "dt", True)}
+    use_database(spark, "default", create=False)
