@@ -144,3 +144,28 @@ def test_catalog_listing(spark):
     cols = {(r["table"], r["column"], r["is_partition"]) for r in table_columns(spark).collect()}
     assert cols == {("t1", "a", False), ("t1", "dt", True)}
     use_database(spark, "default", create=False)
+
+
+def test_state_store_stream_matches_batch_query(spark, scratch):
+    import time as _time
+    from tidepool.plans.scores import start_changelog_stream
+    from tidepool.streaming.runner import wait
+    rng = random.Random(11)
+    rows = random_history(rng, keys=15, events=220)
+    cut = sorted(rng.sample(range(1, len(rows)), 5))
+    parts = [rows[a:b] for a, b in zip([0] + cut, cut + [len(rows)])]
+    for i, part in enumerate(parts):
+        rng.shuffle(part)
+        spark.createDataFrame(part, CHANGE_EVENT).coalesce(1).write.parquet(f"{scratch}/feed/f{i:03d}")
+        _time.sleep(0.05)
+    source = (spark.readStream.schema(CHANGE_EVENT).option("maxFilesPerTrigger", "1")
+              .parquet(f"{scratch}/feed/*/*.parquet"))
+    q, tables = start_changelog_stream(spark, source, f"{scratch}/state", f"{scratch}/ck", trigger=None)
+    wait(q)
+    events = table_events(spark.createDataFrame(rows, CHANGE_EVENT), "school", "exam_score")
+    current = C.current_rows(events)
+    got = tables.totals.read_latest().selectExpr(
+        "gender", "name", "cast(sum_exact as double) as sum_score", "row_count")
+    assert bag(got.collect()) == bag(C.sum_by_gender_name(current).collect())
+    got_board = tables.board.read_latest().selectExpr("gender", "name", "cast(sum_exact as double)", "rn")
+    assert bag(got_board.collect()) == bag(C.leaderboard(current, 2).collect())
