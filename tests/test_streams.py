@@ -96,3 +96,14 @@ def test_late_rows_blocks_do_not_change_result(spark, sf01):
     from tidepool.operators.orders import late_rows
     rows = O.order_rows(spark, sf01)
     assert bag(late_rows(rows, 5, block_offsets=37).collect()) == bag(late_rows(rows, 5).collect())
+
+
+def test_salted_join_splits_hot_keys(spark):
+    from tidepool.operators.skew import salted_inner_join
+    narrow = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, v string")
+    wide = spark.createDataFrame([(1 if i % 3 else 2, i) for i in range(300)] + [(None, -1)],
+                                 "k int, seq int")
+    got = salted_inner_join(narrow, wide, "k", "seq", hot_rows=10)
+    want = [(k, v, s) for k, v in [(1, "a"), (1, "b"), (2, "c")]
+            for kk, s in [(1 if i % 3 else 2, i) for i in range(300)] if kk == k]
+    assert bag(got.select("k", "v", "seq").collect()) == bag(want)

@@ -103,20 +103,20 @@ def left_join_batch_handler(spark: SparkSession, state: str, out: str, mode: str
         old_b = earlier("behaviors", "seq bigint, user_id bigint, item_id bigint, behavior string",
                         batch_id)
         all_b = old_b.unionByName(behaviors)
-        pairs = L.user_behavior_left_join(users, all_b).where(F.col("behavior_seq").isNotNull())
+        # New user lines against every behavior so far: matched pairs and padded rows.
+        new_users = L.user_behavior_left_join(users, all_b)
+        # Earlier user lines against the new behaviors: matched pairs only.
         later = (L.user_behavior_left_join(old_u, behaviors)
                  .where(F.col("behavior_seq").isNotNull()))
         had = old_b.select("user_id").distinct()
-        padded_new = (L.user_behavior_left_join(users, all_b).where(F.col("behavior_seq").isNull()))
         first_time = (behaviors.select("user_id").distinct().join(had, "user_id", "left_anti"))
         withdrawn = (old_u.join(first_time, "user_id", "left_semi")
                      .select(F.col("seq").alias("user_seq"), "user_id", "user_name",
                              F.lit(None).cast("bigint").alias("behavior_seq"),
                              F.lit(None).cast("bigint").alias("item_id"),
                              F.lit(None).cast("string").alias("behavior")))
-        changes = (pairs.withColumn("sign", F.lit(1))
+        changes = (new_users.withColumn("sign", F.lit(1))
                    .unionByName(later.withColumn("sign", F.lit(1)))
-                   .unionByName(padded_new.withColumn("sign", F.lit(1)))
                    .unionByName(withdrawn.withColumn("sign", F.lit(-1))))
         changes.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}")
         users.write.mode("overwrite").parquet(f"{state}/users/batch={batch_id}")
