@@ -61,7 +61,14 @@ SEQUENCE = [("user", 1, "1,ann"), ("behavior", 2, "1,10,view"), ("behavior", 3,
 
 
 def test_latest_behavior_topic_sequence(spark, scratch):
-    handle = L.latest_behavior_handler(spark, f"{scratch}/state", f"{scratch}/topic")
+    import time as _time
+    from tidepool.streaming.runner import wait
+    for i, (kind, seq, line) in enumerate(SEQUENCE):
+        line_batch(spark, kind, seq, line).coalesce(1).write.parquet(f"{scratch}/lines/f{i:03d}")
+        _time.sleep(0.05)
+    source = (spark.readStream.schema("kind string, seq bigint, line string")
+              .option("maxFilesPerTrigger", "1").parquet(f"{scratch}/lines/*/*.parquet"))
+    wait(L.start_latest_behavior_topic(spark, source, f"{scratch}/topic", f"{scratch}/ck"))
     expected = [
         {(1, "ann", None, None)},
         {(1, "ann", 10, "view")},
@@ -69,14 +76,18 @@ def test_latest_behavior_topic_sequence(spark, scratch):
         {(1, "ann", 11, "buy")},
         {(1, "ann", 11, "buy"), (2, "bo", 12, "view")},
     ]
-    for batch_id, ((kind, seq, line), want) in enumerate(zip(SEQUENCE, expected)):
-        handle(line_batch(spark, kind, seq, line), batch_id)
-        got = {tuple(r) for r in L.read_keyed_topic(spark, f"{scratch}/topic").collect()}
+    from tidepool.sinks.topic import upsert_topic_table
+    from tidepool.tables import TOPIC_RECORD
+    records = spark.read.schema(TOPIC_RECORD).parquet(f"{scratch}/topic/*")
+    written = records.withColumn("_batch", F.shiftright("offset", 32))
+    for batch_id, want in enumerate(expected):
+        upto = written.where(F.col("_batch") <= batch_id).drop("_batch")
+        got = {tuple(r) for r in upsert_topic_table(upto, L.PROFILE_KEY, L.USER_BEHAVIOR,
+                                                    "user_id").collect()}
         assert got == want, f"batch {batch_id}"
-    topic = spark.read.parquet(f"{scratch}/topic/*")
-    per_key = topic.groupBy("key").agg(F.countDistinct("partition").alias("p")).collect()
+    per_key = records.groupBy("key").agg(F.countDistinct("partition").alias("p")).collect()
     assert all(r["p"] == 1 for r in per_key)
-    value = json.loads(topic.orderBy(F.col("offset").desc()).first()["value"].decode())
+    value = json.loads(records.orderBy(F.col("offset").desc()).first()["value"].decode())
     assert set(value) == {"user_id", "user_name", "item_id", "behavior"}
 
 

@@ -15,8 +15,8 @@ from ..functions import delimited as D
 from ..operators import lines as L
 from ..sinks import topic as K
 from ..sinks.files import FileSystem
+from ..streaming.latest_values import latest_record_stream, tagged_values
 from ..streaming.runner import start_foreach_batch, wait
-from ..streaming.versioned import VersionedTable
 from ..tables import NUMBERED_LINE, TOPIC_RECORD, stream_path, table_path
 
 USER_BEHAVIOR = "user_id bigint, user_name string, item_id bigint, behavior string"
@@ -146,68 +146,41 @@ def user_behavior_left_join(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- latest behavior topic
 
-LATEST_USER = "user_id bigint, seq bigint, user_name string"
-LATEST_BEHAVIOR = "user_id bigint, seq bigint, item_id bigint, behavior string"
-
-
-def _merge_latest(prev: DataFrame, batch_latest: DataFrame, cols: list[str]) -> DataFrame:
-    both = prev.unionByName(batch_latest)
-    last = F.max_by(F.struct(*cols), F.col("seq"))
-    return both.groupBy("user_id").agg(last.alias("_r")).select("user_id", "_r.*")
+def read_keyed_topic(spark: SparkSession, topic_path: str) -> DataFrame:
+    records = spark.read.schema(TOPIC_RECORD).parquet(f"{topic_path.rstrip('/')}/*")
+    return K.upsert_topic_table(records, PROFILE_KEY, USER_BEHAVIOR, "user_id")
 
 
-def latest_behavior_handler(spark: SparkSession, state: str, topic_path: str,
-                            topic: str = "user_behavior", partitions: int = TOPIC_PARTITIONS,
-                            mode: str = "drop", kafka: dict | None = None):
-    """Per-batch work of the latest-behavior job.
+def start_latest_behavior_topic(spark: SparkSession, source: DataFrame, topic_path: str,
+                                checkpoint: str, topic: str = "user_behavior",
+                                partitions: int = TOPIC_PARTITIONS, mode: str = "drop",
+                                kafka: dict | None = None, trigger: str | None = None):
+    """The latest-behavior job: tagged line streams in, keyed upsert topic out.
 
-    The latest user line and the latest behavior per user are carried as versioned
-    tables, so a behavior that arrives before its user waits there. For every user
-    touched by the batch that has a user line, one record (latest name with latest
-    behavior, or NULLs) is written to the keyed topic, JSON key ``{user_id}`` and
-    JSON value with all columns.
+    Per-user state lives in the stream's state store; each batch writes one record
+    per changed user, keyed by JSON ``{user_id}`` and routed to one partition per key.
     """
-    users_t = VersionedTable(spark, f"{state.rstrip('/')}/users", LATEST_USER)
-    behaviors_t = VersionedTable(spark, f"{state.rstrip('/')}/behaviors", LATEST_BEHAVIOR)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        users, behaviors = _split(batch, mode)
-        u_new = (users.groupBy("user_id")
-                 .agg(F.max_by(F.struct("seq", "user_name"), F.col("seq")).alias("_r"))
-                 .select("user_id", "_r.*"))
-        b_new = (behaviors.groupBy("user_id")
-                 .agg(F.max_by(F.struct("seq", "item_id", "behavior"), F.col("seq")).alias("_r"))
-                 .select("user_id", "_r.*"))
-        u_all = _merge_latest(users_t.read_before(batch_id), u_new, ["seq", "user_name"])
-        b_all = _merge_latest(behaviors_t.read_before(batch_id), b_new,
-                              ["seq", "item_id", "behavior"])
-        users_t.write(u_all, batch_id)
-        behaviors_t.write(b_all, batch_id)
-        u_all = users_t.read_latest()
-        b_all = behaviors_t.read_latest()
-        touched = u_new.select("user_id").unionByName(b_new.select("user_id")).distinct()
-        rows = (u_all.join(touched, "user_id", "left_semi")
-                .join(b_all.select("user_id", "item_id", "behavior"), "user_id", "left")
-                .select("user_id", "user_name", "item_id", "behavior"))
-        records = K.upsert_records(rows, ["user_id"])
+    parsed_users = D.parse_user_lines(
+        source.where(F.col("kind") == "user").select("seq", "line"), mode)
+    parsed_behaviors = D.parse_behavior_lines(
+        source.where(F.col("kind") == "behavior").select("seq", "line"), mode)
+    records = latest_record_stream(tagged_values(parsed_users, parsed_behaviors))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = K.upsert_records(batch.select("user_id", "user_name", "item_id", "behavior"),
+                               ["user_id"])
         if kafka:
-            K.write_kafka(records, kafka["bootstrap_servers"], topic)
+            K.write_kafka(out, kafka["bootstrap_servers"], topic)
         else:
-            K.write_record_files(K.numbered_records(records, topic, partitions, batch_id),
+            K.write_record_files(K.numbered_records(out, topic, partitions, batch_id),
                                  topic_path, batch_id)
 
-    return handle
-
-
-def read_keyed_topic(spark: SparkSession, topic_path: str) -> DataFrame:
-    records = spark.read.schema(TOPIC_RECORD).parquet(f"{topic_path.rstrip('/')}/*")
-    return K.upsert_topic_table(records, PROFILE_KEY, USER_BEHAVIOR, "user_id")
+    return start_foreach_batch(records, write, checkpoint, trigger=trigger)
 
 
 def latest_behavior_topic(spark: SparkSession, root: str) -> DataFrame:
     run = S.fresh_dir(spark, "latest-behavior-topic")
     source = tagged_line_streams(spark, stream_path(root, "user_lines"),
                                  stream_path(root, "behavior_lines"))
-    handler = latest_behavior_handler(spark, f"{run}/state", f"{run}/topic")
-    wait(start_foreach_batch(source, handler, f"{run}/checkpoint", trigger=None))
+    wait(start_latest_behavior_topic(spark, source, f"{run}/topic", f"{run}/checkpoint"))
     return read_keyed_topic(spark, f"{run}/topic")
