@@ -169,3 +169,23 @@ def test_state_store_stream_matches_batch_query(spark, scratch):
     assert bag(got.collect()) == bag(C.sum_by_gender_name(current).collect())
     got_board = tables.board.read_latest().selectExpr("gender", "name", "cast(sum_exact as double)", "rn")
     assert bag(got_board.collect()) == bag(C.leaderboard(current, 2).collect())
+
+
+def test_daily_leaderboard_matches_per_day_queries(spark):
+    from pyspark.sql import functions as F
+    rng = random.Random(5)
+    rows = random_history(rng, keys=10, events=150)
+    # Spread the events over four days, in position order, with a gap day.
+    days = [0, 0, 1, 3]
+    rows = [r[:6] + (T0 + dt.timedelta(days=days[min(3, r[0] * 4 // 160)], seconds=r[0]),)
+            for r in rows]
+    events = table_events(spark.createDataFrame(rows, CHANGE_EVENT), "school", "exam_score") \
+        .withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    got = bag(C.daily_leaderboard(events, 2).collect())
+    want = []
+    for d in range(4):
+        day = (T0 + dt.timedelta(days=d)).date()
+        end = (T0 + dt.timedelta(days=d + 1)).strftime("%Y-%m-%d %H:%M:%S")
+        board = C.leaderboard(C.current_rows(events.where(F.col("ts") < F.lit(end).cast("timestamp_ntz"))), 2)
+        want += [(day, *r) for r in board.collect()]
+    assert got == bag(want)
