@@ -23,6 +23,49 @@ def board_rows(tables):
                   for r in tables.board.read_latest().collect())
 
 
+WORKED_BATCHES = [
+    [ev(1, "r", after=(1, "a", "F", 50.0)), ev(2, "r", after=(2, "a", "F", 40.0)),
+     ev(3, "r", after=(3, "b", "F", 80.0)), ev(4, "r", after=(4, "c", "F", 70.0)),
+     ev(5, "r", after=(5, "d", "M", 60.0))],
+    [ev(6, "d", before=(2, None, None, None))],
+    [ev(7, "u", after=(4, "c", "F", 80.0))],
+    [ev(8, "u", before=(3, "b", "F", 80.0), after=(3, "b", "M", 80.0))],
+    [ev(9, "d", before=(5, "d", "M", 60.0))],
+    [ev(10, "c", after=(6, "e", "M", None))],
+]
+WORKED_BOARDS = [
+    [("F", 1, "a", 90.0), ("F", 2, "b", 80.0), ("M", 1, "d", 60.0)],
+    [("F", 1, "b", 80.0), ("F", 2, "c", 70.0), ("M", 1, "d", 60.0)],
+    [("F", 1, "b", 80.0), ("F", 2, "c", 80.0), ("M", 1, "d", 60.0)],
+    [("F", 1, "c", 80.0), ("F", 2, "a", 50.0), ("M", 1, "b", 80.0), ("M", 2, "d", 60.0)],
+    [("F", 1, "c", 80.0), ("F", 2, "a", 50.0), ("M", 1, "b", 80.0)],
+    [("F", 1, "c", 80.0), ("F", 2, "a", 50.0), ("M", 1, "b", 80.0), ("M", 2, "e", None)],
+]
+
+
+def test_worked_sequence_through_the_stream(spark, scratch):
+    import time as _time
+    from tidepool.plans.scores import changelog_sink, read_changelog, start_changelog_stream
+    from tidepool.streaming.runner import wait
+    for i, events in enumerate(WORKED_BATCHES):
+        spark.createDataFrame(events, CHANGE_EVENT).coalesce(1).write.parquet(f"{scratch}/feed/f{i:03d}")
+        _time.sleep(0.05)
+    source = (spark.readStream.schema(CHANGE_EVENT).option("maxFilesPerTrigger", "1")
+              .parquet(f"{scratch}/feed/*/*.parquet"))
+    q, _ = start_changelog_stream(spark, source, f"{scratch}/state", f"{scratch}/ck", trigger=None,
+                                  on_changes=changelog_sink(f"{scratch}/changes"))
+    wait(q)
+    changes = sorted(read_changelog(spark, f"{scratch}/changes").collect(), key=lambda r: r["batch"])
+    board = {}
+    for i, want in enumerate(WORKED_BOARDS):
+        for r in (c for c in changes if c["batch"] == i):
+            if r["op"] == "d":
+                board.pop((r["gender"], r["rn"]), None)
+            else:
+                board[(r["gender"], r["rn"])] = (r["name"], r["sum_score"])
+        assert sorted((g, rn, n, v) for (g, rn), (n, v) in board.items()) == sorted(want), f"batch {i}"
+
+
 def test_worked_leaderboard_sequence(spark, scratch):
     tables = ChangelogTables(spark, f"{scratch}/state", "school", "exam_score", 2)
     batches = [
