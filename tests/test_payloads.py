@@ -14,6 +14,7 @@ def records(spark, payloads):
 
 
 def test_lenient_json(spark):
+    # Made-up payloads, including deliberately broken and badly typed ones.
     payloads = [
         '{"user_id":"a","order_amount":1.5,"log_ts":"2024-01-01 10:00:00.123456"}',
         '{"user_id":"a"}',
@@ -52,6 +53,7 @@ def lines(spark, texts):
 
 
 def test_user_lines(spark):
+    # Made-up lines, including deliberately malformed ones.
     texts = ["1,ann", "1,ann,extra", "1,,extra", "1,", "1", "x,ann", "1.0,ann", " 1,ann",
              "+2,bo", "-3,cy\r", "99999999999999999999,big", "", "4,dee ", "5,e,"]
     got = {r["seq"]: (r["user_id"], r["user_name"]) for r in parse_user_lines(lines(spark, texts)).collect()}

@@ -11,7 +11,8 @@ from tidepool.tables import TOPIC_RECORD
 
 from .helpers import assert_same_rows
 
-# Worked payloads: hex, then the decoded fields or None when the payload is skipped.
+# Made-up payloads (some deliberately truncated or incomplete): hex, then the decoded
+# fields or None when the payload is skipped.
 CASES = [
     ("0a0137120137180022016128013007", ("7", "7", 0, "a", 1, 7)),
     ("0a013712013718ffffffffffffffffff012203612c6228023002", ("7", "7", -1, "a,b", 2, 2)),
@@ -33,6 +34,7 @@ def test_worked_payloads():
 
 
 def test_invalid_utf8_is_replaced_per_byte():
+    # A made-up message whose first field is corrupted on purpose.
     payload = encode_push(dict(zip(NAMES, ["x", "t", 2, "d", 1, 1])))
     bad = payload.replace(b"\x0a\x01x", b"\x0a\x03\xe2\x82y")
     assert decode_push(bad)["messageId"] == "��y"
