@@ -165,7 +165,8 @@ def landing_batch_handler(spark: SparkSession, table: str, path: str, checkpoint
             touched = rows.groupBy("dt", "hr").agg(F.max("log_ts").alias("m")).collect()
         finally:
             rows.unpersist()
-        offsets = records.groupBy("partition").agg(F.max("offset").alias("o")).collect()
+        # Highest offset per topic partition, from two narrow columns of the raw batch.
+        offsets = batch.groupBy("partition").agg(F.max("offset").alias("o")).collect()
         times = [r["m"] for r in touched if r["m"] is not None]
         if times:
             top = max(times)
