@@ -9,7 +9,7 @@ from tidepool.functions.protobuf import decode_push, encode_push
 from tidepool.plans import push as P
 from tidepool.tables import TOPIC_RECORD
 
-from .helpers import assert_same_rows
+from .helpers import assert_same_rows, bag
 
 # Made-up payloads (some deliberately truncated or incomplete): hex, then the decoded
 # fields or None when the payload is skipped.
@@ -79,3 +79,12 @@ def test_publish_round_trip(spark, sf01):
     for r in P.push_protobuf_publish(spark, sf01).collect():
         d = decode_push(r["payload"])
         assert tuple(d[n] for n in NAMES) == ingest[(r["partition"], r["offset"])]
+
+
+def test_publish_to_record_files_and_read_back(spark, sf01, scratch):
+    messages = P.push_protobuf_ingest(spark, sf01)
+    P.publish(messages, path=f"{scratch}/topic", batch_id=0)
+    records = spark.read.parquet(f"{scratch}/topic/*")
+    assert records.where("key IS NOT NULL").count() == 0
+    back = P.decoded_messages(records.selectExpr("0 AS partition", "0L AS offset", "value"))
+    assert bag(back.drop("partition", "offset").collect()) == bag(messages.drop("partition", "offset").collect())

@@ -118,3 +118,23 @@ def test_salted_join_splits_hot_keys(spark):
     want = [(k, v, s) for k, v in [(1, "a"), (1, "b"), (2, "c")]
             for kk, s in [(1 if i % 3 else 2, i) for i in range(300)] if kk == k]
     assert bag(got.select("k", "v", "seq").collect()) == bag(want)
+
+
+def test_line_metrics_in_progress_and_totals(spark, scratch):
+    from tidepool.plans.text import start_metered_upper
+    from tidepool.streaming import metrics as M
+    from tidepool.streaming.runner import wait
+    # Made-up lines, written as three landed files.
+    for i, texts in enumerate([["a", "b"], ["", "ß"], ["x"]]):
+        spark.createDataFrame([(t,) for t in texts], "value string").coalesce(1).write.parquet(
+            f"{scratch}/lines/f{i}")
+    source = (spark.readStream.schema("value string").option("maxFilesPerTrigger", "1")
+              .parquet(f"{scratch}/lines/*/*.parquet"))
+    q = wait(start_metered_upper(spark, source, f"{scratch}/up", f"{scratch}/m", f"{scratch}/ck"))
+    observed = [p["observedMetrics"]["line_metrics"] for p in q.recentProgress
+                if p.get("observedMetrics")]
+    assert sum(int(m["counter"]) for m in observed) == 5
+    assert sum(int(m["gauge"]) for m in observed) == 10
+    assert [tuple(r) for r in M.totals(spark, f"{scratch}/m").collect()] == [(5, 10)]
+    ups = sorted(r["value"] for r in spark.read.schema("value string").parquet(f"{scratch}/up").collect())
+    assert ups == ["", "A", "B", "SS", "X"]
