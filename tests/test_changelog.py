@@ -88,7 +88,7 @@ def test_worked_leaderboard_sequence(spark, scratch):
     ]
     for i, (events, want) in enumerate(zip(batches, expected)):
         result = tables.apply(spark.createDataFrame(events, CHANGE_EVENT), i)
-        result.board_changes.unpersist()
+        result.release()
         assert board_rows(tables) == sorted(want), f"batch {i}"
 
 
@@ -130,7 +130,7 @@ def test_random_histories_match_batch_query(spark, scratch):
         seen = []
         for i, part in enumerate(parts):
             seen += part
-            tables.apply(spark.createDataFrame(part, CHANGE_EVENT), i).board_changes.unpersist()
+            tables.apply(spark.createDataFrame(part, CHANGE_EVENT), i).release()
             events = table_events(spark.createDataFrame(seen, CHANGE_EVENT), "school", "exam_score")
             current = C.current_rows(events)
             want_totals = bag(C.sum_by_gender_name(current).collect())
