@@ -71,15 +71,23 @@ def load_state(spark: SparkSession, checkpoint: str, before_batch: int | None =
     return CommitState.from_json(fs.read_text(f"{folder}/{ids[-1]:012d}.json"))
 
 
+_SAVED: dict[str, set[int]] = {}
+
+
 def save_state(spark: SparkSession, checkpoint: str, batch_id: int, state: CommitState,
                keep: int = 20) -> None:
+    """Save the state of a batch; older state files saved by this process are pruned."""
     folder = state_dir(checkpoint)
     fs = FileSystem(spark, folder)
     fs.mkdirs(folder)
     fs.write_text(f"{folder}/{batch_id:012d}.json", state.to_json())
+    mine = _SAVED.setdefault(folder, set())
+    mine.add(batch_id)
     ids = sorted(int(n.split(".")[0]) for n in fs.list_names(folder) if n.endswith(".json"))
     for old in ids[:-keep]:
-        fs.delete(f"{folder}/{old:012d}.json", False)
+        if old in mine:
+            fs.delete(f"{folder}/{old:012d}.json", False)
+            mine.discard(old)
 
 
 def partition_time(dt: str | None, hr: str | None) -> datetime | None:
