@@ -50,3 +50,22 @@ def test_csv_scan_has_no_quoting_or_trimming(spark, scratch):
     with open(path, "w", encoding="utf-8") as f:
         f.write(text)
     assert [r["f0"] for r in csv_scan(spark, path).collect()] == ['a', '"q', "\tx", "", "  ", "solo"]
+
+
+def test_upsert_statements_for_other_databases():
+    from tidepool.sinks.jdbc import merge_statements
+    pg = merge_statements("board", "board_stage", ["gender", "rn"], ["gender", "rn", "name", "sum_score"],
+                          dialect="postgresql")
+    assert pg[0].startswith("DELETE FROM board WHERE EXISTS")
+    assert "ON CONFLICT (gender, rn) DO UPDATE SET name = EXCLUDED.name, sum_score = EXCLUDED.sum_score" in pg[1]
+    my = merge_statements("board", "board_stage", ["gender", "rn"], ["gender", "rn", "name", "sum_score"],
+                          dialect="mysql")
+    assert "ON DUPLICATE KEY UPDATE name = VALUES(name), sum_score = VALUES(sum_score)" in my[1]
+    ansi = merge_statements("board", "s", ["gender"], ["gender", "name"], key_casts={"gender": "VARCHAR(10)"})
+    assert "CAST((CAST(t.gender AS VARCHAR(10)) || '.') AS VARCHAR(11))" in ansi[1]
+
+
+def test_command_line_runs_a_job(spark, sf01, scratch, capsys):
+    from tidepool.__main__ import main
+    main(["order_top_users", sf01, "--out", f"{scratch}/top"])
+    assert spark.read.parquet(f"{scratch}/top").count() == 10
