@@ -1,8 +1,9 @@
 WITH /*include:score_rows*/,
+keyed AS (SELECT *, coalesce(after.id, before.id) AS hk FROM exam_events),
 hist AS (
-    SELECT pos, k, op, before,
+    SELECT pos, hk AS k, op, before,
            lag(op) OVER w AS prev_op, lag(after) OVER w AS prev_after
-    FROM exam_events WINDOW w AS (PARTITION BY k ORDER BY pos)
+    FROM keyed WINDOW w AS (PARTITION BY hk ORDER BY pos)
 ),
 flagged AS (
     SELECT pos, k AS id, op,
