@@ -86,3 +86,16 @@ def test_metered_lines(spark, sf01):
     for r in upper:
         assert r["value"].upper() == r["value"]
     assert [tuple(r) for r in T.line_stream_metrics(spark, sf01).collect()] == [(len(values), 2 * len(values))]
+
+
+def test_device_overlap(spark, sf01):
+    per_device = defaultdict(lambda: [set(), set(), 0])
+    for m in messages(spark, sf01):
+        for p in m["targetValue"].split(","):
+            if p != "":
+                d = per_device[p]
+                d[0].add(m["taskId"])
+                d[1].add(m["messageId"])
+                d[2] += 1
+    want = [(k, len(v[0]), len(v[1]), v[2]) for k, v in per_device.items() if len(v[0]) > 1]
+    assert_same_rows(P.push_device_overlap(spark, sf01), want)

@@ -71,3 +71,20 @@ def task_reach_estimate(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (tasks.join(est, "taskId", "left")
             .select("taskId", F.coalesce(F.col("devices_est"), F.lit(0)).cast("double")
                     .alias("devices_est")))
+
+
+def device_overlap(messages: DataFrame) -> DataFrame:
+    """Devices targeted by more than one task: device_id, tasks, messages, deliveries.
+
+    ``tasks`` and ``messages`` count distinct taskId and messageId values, and
+    ``deliveries`` counts device rows, resends included. The distinct counts are
+    planned as partial aggregations of (device, value) pairs, so no device's values
+    are gathered in one place.
+    """
+    rows = messages.select("messageId", "taskId", F.explode(
+        F.filter(device_pieces(F.col("targetValue")), lambda x: x != "")).alias("device_id"))
+    return (rows.groupBy("device_id")
+            .agg(F.count_distinct("taskId").alias("tasks"),
+                 F.count_distinct("messageId").alias("messages"),
+                 F.count(F.lit(1)).alias("deliveries"))
+            .where(F.col("tasks") > 1))

@@ -101,6 +101,11 @@ def push_task_device_reach(spark: SparkSession, root: str) -> DataFrame:
     return U.task_reach(push_protobuf_ingest(spark, root))
 
 
+def push_device_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Devices that more than one push task targets, to size deduplicated sends."""
+    return U.device_overlap(push_protobuf_ingest(spark, root))
+
+
 def push_task_device_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     return U.task_reach_estimate(push_protobuf_ingest(spark, root))
 
