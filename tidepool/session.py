@@ -82,4 +82,9 @@ def materialize(df):
     executor does not force recomputing it from the source.
     """
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached first: writing the checkpoint would otherwise compute the input again.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
