@@ -54,3 +54,15 @@ def test_feed_filter_reaches_the_scan(spark, sf01):
 def test_top_n_is_limited_before_its_shuffle(spark, sf01):
     text = plan(scores.score_leaderboard(spark, sf01))
     assert "WindowGroupLimit" in text
+
+
+def test_spread_adds_an_exchange_only_for_few_splits(spark):
+    import datetime as dt
+
+    from tidepool.sources.topic import spread
+    from tidepool.tables import TOPIC_RECORD
+    rows = [(None, b"{}", "t", p, o, dt.datetime(2026, 3, 2), 0) for p in range(4) for o in range(50)]
+    few = spark.createDataFrame(rows, TOPIC_RECORD).coalesce(1)
+    many = spark.createDataFrame(rows, TOPIC_RECORD).repartition(32)
+    assert "hashpartitioning(topic" in plan(spread(few))
+    assert spread(many) is many
