@@ -12,11 +12,13 @@ WORK_SUBDIR = "tidepool"
 
 
 def build_session(app_name: str = "tidepool", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs assume.
 
     Times are handled as UTC wall clock, adaptive execution is on so that skewed
-    shuffles are split at run time, and the web UI is off.
+    shuffles are split at run time, and the web UI is off. ``checkpoint_dir`` names
+    the shared folder for checkpoints and job state (``spark.checkpoint.dir``).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +35,8 @@ def build_session(app_name: str = "tidepool", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 
