@@ -121,9 +121,11 @@ class LanguageModel:
         return total / np.maximum(lengths, 1)[:, None]
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def predict_languages(docs: DataFrame, model: LanguageModel, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``doc_id, lang_pred, score`` of every row of ``docs``, from its whole text.
 
+    ``carried`` names the columns of ``docs`` that the result keeps.
+
     ``lang_pred`` is a language the model has learned, or ``und`` with score 0 for a text
     that is null or has no letter, and for every text when the model knows no language.
     Equal texts get equal results; other columns are ignored; an empty table gives an empty result.
@@ -141,13 +143,13 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     chance[:, :-1] = model.score(data, offsets)
                 best = np.where(known, chance.argmax(axis=1), len(names) - 1)
                 yield pa.record_batch(
-                    [part.column("doc_id"), pa.array(names[best], pa.string()),
+                    [*(part.column(c) for c in carried), pa.array(names[best], pa.string()),
                      pa.array(np.clip(np.where(known, chance.max(axis=1), 0.0), 0, 1))],
-                    ["doc_id", "lang_pred", "score"])
+                    [*carried, "lang_pred", "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", "text", letters(F.col("text")).alias("has_letter"))
-            .mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double"))
+    schema = (docs.select(*carried).schema.add("lang_pred", "string").add("score", "double"))
+    return (docs.select(*dict.fromkeys([*carried, "text"]), letters(F.col("text")).alias("has_letter"))
+            .mapInArrow(predict, schema))
 
 
 def train(docs: DataFrame, per_language: int = 3000) -> LanguageModel:

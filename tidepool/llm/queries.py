@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (exact_dedup, language_id, line_dedup, sentence_pieces, simhash, source_mixing,
-               token_counts, toxicity)
+from . import (exact_dedup, language_id, line_dedup, passage_dedup, sentence_pieces, simhash, source_mixing,
+               token_counts, toxicity, vector_search)
 
 VOCABULARY = "piece_bpe_32k.model"
 
@@ -17,6 +18,11 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
+def reference_sql(name: str) -> str:
+    """The SQL file that states the result of the job ``name`` over the stored tables."""
+    return (Path(__file__).parent / f"{name}.sql").read_text()
+
+
 def piece_model(folder: str | None = None) -> bytes:
     """The vocabulary file's bytes, which tasks receive from here (about 0.5 MB)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
@@ -75,3 +81,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train(docs.join(labels, "doc_id").where(~held_out(5, 0)), F.col("toxic"))
     return (toxicity.score_toxicity(docs, model)
             .select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted"))
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return vector_search.nearest_vectors(read(spark, root, "embeddings"))
+
+
+def document_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document before and after removing passages that occurred earlier."""
+    return passage_dedup.remove_repeated_passages(read(spark, root, "documents"))
