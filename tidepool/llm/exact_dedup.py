@@ -112,8 +112,9 @@ def _clashes(docs: DataFrame, digests: DataFrame, keepers: DataFrame, digest) ->
     The smallest and the largest text of a group are equal only if all are; both are
     combined within each task first, so a large group of copies sends few rows.
     """
+    # The hits grow with the corpus, so they are merged with the texts whatever their number.
     hits = (digests.join(keepers.where("group_size > 1").select("digest"), "digest", "left_semi")
-            .select("doc_id").distinct())
+            .select("doc_id").distinct().hint("merge"))
     texts = docs.select("doc_id", "text").join(hits, "doc_id", "left_semi").select(bare_text(F.col("text")).alias("bare"))
     groups = (texts.select(digest(F.col("bare")).alias("digest"), "bare").groupBy("digest")
               .agg(F.min("bare").alias("low"), F.max("bare").alias("high")))
