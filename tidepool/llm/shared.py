@@ -16,11 +16,14 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once below the shared work folder and return the stored table.
 
     Cuts the lineage: what reads the result never recomputes ``df``, also after an
-    executor is lost.
+    executor is lost. Spark deletes the shuffle files behind ``df`` once its plan is garbage on the
+    driver; asking for a collection frees the executors' disks before the next step.
     """
-    path = f"{fresh_dir(df.sparkSession, label)}/rows"
+    spark = df.sparkSession
+    path = f"{fresh_dir(spark, label)}/rows"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def byte_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
