@@ -16,7 +16,7 @@ from tidepool.llm.shared import saved
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose ``doc_id`` is in ``ids``; null matches null."""
-    wanted = ids.select(F.col("doc_id").alias("_wanted"))
+    wanted = ids.select(F.col("doc_id").alias("_wanted")).hint("merge")
     return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_wanted"]), "left_semi")
 
 

@@ -43,7 +43,7 @@ def drop_frequent_lines(docs: DataFrame, min_length: int = 20, min_docs: int = 3
                 .agg(F.count("doc_id").alias("n_docs"), F.max("doc_id").alias("last_doc"))
                 .where(F.col("n_docs") >= min_docs).select("digest", "last_doc"))
     dropped = (keys.join(frequent, "digest").where(F.col("doc_id") != F.col("last_doc"))
-               .groupBy("doc_id").agg(F.collect_set("position").alias("dropped")))
+               .groupBy("doc_id").agg(F.collect_set("position").alias("dropped")).hint("merge"))
     joined = (docs.select("doc_id", "text").join(dropped, "doc_id", "left")
               .select("doc_id", lines_of(F.col("text")).alias("lines"),
                       F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped")))
