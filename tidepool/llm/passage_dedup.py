@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .shared import byte_slices, ranges, saved
+from .shared import byte_slices, free_shuffles, ranges, saved
 
 PHRASE = 5  # words in a phrase
 SHARDS = 4  # shards per shuffle partition
@@ -174,6 +174,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                .repartition(partitions, "shard").sortWithinPartitions("shard", "is_doc"))
     found = saved(sharded.mapInArrow(_search(window), f"doc_id {kind}, n_words long, sha256 string, text string, "
                                                       "runs array<int>, hashes array<long>"), "recurring-windows")
+    free_shuffles(docs.sparkSession)
     first = (found.select("doc_id", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
              .groupBy("doc_id").agg(F.collect_list("hash").alias("first")))
     changed = (found.where(F.col("text").isNotNull()).select("doc_id", "text", "runs").join(first, "doc_id", "left")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_dir
 
@@ -16,16 +17,23 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once below the shared work folder and return the stored table.
 
     Cuts the lineage: what reads the result never recomputes ``df``, also after an
-    executor is lost. Spark deletes the shuffle files behind ``df`` once its plan is garbage on the
-    driver; asking for a collection frees the executors' disks before the next step.
-    """
+    executor is lost.    """
     spark = df.sparkSession
     path = f"{fresh_dir(spark, label)}/rows"
     df.write.parquet(path)
-    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs, to free disks before a large step.
+
+    It deletes them once their plan is garbage on the driver, which otherwise may take long. The
+    last events of a job hold its plan for a moment.
+    """
+    time.sleep(1)
+    spark.sparkContext._jvm.System.gc()
+
+
 def byte_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of ``batch`` with about ``limit`` bytes in ``column`` each.
 
