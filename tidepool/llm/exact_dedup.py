@@ -17,8 +17,12 @@ from ..streaming.runner import start_foreach_batch, wait
 from .shared import saved
 
 BLANKS = " \t\n\x0b\x0c\r"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keyed state in RocksDB, without reserving some MB of disk for each partition in advance.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def bare_text(text: Column) -> Column:
@@ -31,12 +35,14 @@ def bare_text(text: Column) -> Column:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession):
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ON_DISK)
+    before = {key: spark.conf.get(key, None) for key in STATE}
+    for key, value in STATE.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def start_keepers(digests: DataFrame, out: str, checkpoint: str, partitions: int | None = None):
