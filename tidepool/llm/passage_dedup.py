@@ -152,16 +152,10 @@ def _remove(window: int):
     return remove
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
-    """``doc_id, n_words, n_removed, kept_sha256`` of every row of ``docs``.
-
-    Words lie between ASCII white space. A word goes if a run of ``window`` words that covers
-    it also starts earlier: in a document with a smaller ``doc_id``, or earlier in the same
-    one. ``kept_sha256`` is the digest of the words that stay, joined by single spaces. Null and blank texts have
-    no words. ``doc_id`` identifies a document and must not be null; repeated rows get equal results and do not
-    count as repeats of each other. An empty table gives an empty result; other columns are ignored.
+def _recurring_windows(docs: DataFrame, window: int) -> DataFrame:
+    """Every document with either its digest, or its text and its windows that hold a recurring phrase.
 
-    Windows are compared by 64-bit hashes.
+    ``runs`` has the places of those windows and ``hashes`` their distinct hashes.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -172,8 +166,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                  .select("shard", F.lit(False).alias("is_doc"), F.lit(None).cast(kind).alias("doc_id"), F.col("phrase").alias("text")))
     sharded = (recurring.union(texts.select("shard", F.lit(True), "doc_id", F.col("text").cast("binary")))
                .repartition(partitions, "shard").sortWithinPartitions("shard", "is_doc"))
-    found = saved(sharded.mapInArrow(_search(window), f"doc_id {kind}, n_words long, sha256 string, text string, "
+    return saved(sharded.mapInArrow(_search(window), f"doc_id {kind}, n_words long, sha256 string, text string, "
                                                       "runs array<int>, hashes array<long>"), "recurring-windows")
+
+
+def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+    """``doc_id, n_words, n_removed, kept_sha256`` of every row of ``docs``.
+
+    Words lie between ASCII white space. A word goes if a run of ``window`` words that covers
+    it also starts earlier: in a document with a smaller ``doc_id``, or earlier in the same
+    one. ``kept_sha256`` is the digest of the words that stay, joined by single spaces. Null and blank texts have
+    no words. ``doc_id`` identifies a document and must not be null; repeated rows get equal results and do not
+    count as repeats of each other. An empty table gives an empty result; other columns are ignored.
+
+    Windows are compared by 64-bit hashes.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = _recurring_windows(docs, window)
     free_shuffles(docs.sparkSession)
     first = (found.select("doc_id", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
              .groupBy("doc_id").agg(F.collect_list("hash").alias("first")))

@@ -27,8 +27,8 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished jobs, to free disks before a large step.
 
-    It deletes them once their plan is garbage on the driver, which otherwise may take long. The
-    last events of a job hold its plan for a moment.
+    It deletes them once no DataFrame refers to them and the driver has collected its garbage, which
+    otherwise may take long. The last events of a job hold its plan for a moment.
     """
     time.sleep(1)
     spark.sparkContext._jvm.System.gc()
