@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidepool.plans import lines as L
 from tidepool.plans import orders as O
+from tidepool.sources.topic import distinct_records, landed_records
 from tidepool.streaming import partition_commit as PC
+from tidepool.streaming.runner import wait
 from tidepool.tables import TOPIC_RECORD
 
 from .helpers import bag
@@ -43,12 +45,11 @@ def test_partition_commit_timeline(spark, scratch):
 
 
 def test_redelivered_records_land_once(spark, scratch):
-    table = "redelivery_test"
-    path, ck = f"{scratch}/table", f"{scratch}/checkpoint"
-    O.create_landing_table(spark, table, path)
-    handle = O.landing_batch_handler(spark, table, path, ck)
-    handle(order_batch(spark, 0, ["2026-03-02 10:00:00"] * 3), 0)
-    handle(order_batch(spark, 1, ["2026-03-02 10:00:00"] * 3), 1)
+    path = f"{scratch}/table"
+    for i in (0, 1):  # the second file repeats two records of the first
+        order_batch(spark, i, ["2026-03-02 10:00:00"] * 3).coalesce(1).write.parquet(f"{scratch}/in/file={i}")
+    source = distinct_records(landed_records(spark, f"{scratch}/in/*", stream=True, max_files_per_trigger=1))
+    wait(O.start_hourly_landing(spark, source, "redelivery_test", path, f"{scratch}/checkpoint", trigger=None))
     assert O.read_landed(spark, path).count() == 4
 
 

@@ -28,10 +28,15 @@ NUMERIC_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)\z"
 
 
 def payload_object(value: Column, fields: str = ORDER_STRUCT) -> Column:
-    """The payload's top-level JSON object as a struct of variants, else NULL."""
-    text = value.cast("string")
-    parsed = F.when(value.isNotNull() & F.is_valid_utf8(text), F.try_parse_json(text))
-    return F.try_variant_get(parsed, "$", fields)
+    """The payload's top-level JSON object as a struct of variants, else NULL.
+
+    The parser ignores what follows the first value. So the payload is parsed as the first of
+    two array elements, before its own digest: only after a single value is the digest the second one.
+    """
+    text, digest = value.cast("string"), F.md5(value)
+    pair = F.when(value.isNotNull() & F.is_valid_utf8(text),
+                  F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == digest, F.try_variant_get(pair, "$[0]", fields))
 
 
 def variant_text(v: Column) -> Column:

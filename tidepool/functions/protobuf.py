@@ -132,7 +132,7 @@ def decode_push(buf: bytes | None) -> dict | None:
                 out[spec[0]] = raw - (1 << 32) if raw >= 1 << 31 else raw
             else:
                 i = _skip(buf, i, field, wire)
-    except MalformedPayload:
+    except (MalformedPayload, RecursionError):  # groups nested too deeply are malformed too
         return None
     if len(out) != len(PUSH_FIELDS):
         return None

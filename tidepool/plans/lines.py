@@ -175,7 +175,7 @@ def start_latest_behavior_topic(spark: SparkSession, source: DataFrame, topic_pa
             K.write_record_files(K.numbered_records(out, topic, partitions, batch_id),
                                  topic_path, batch_id)
 
-    return start_foreach_batch(records, write, checkpoint, trigger=trigger)
+    return start_foreach_batch(records, write, checkpoint, trigger=trigger, output_mode="update")
 
 
 def latest_behavior_topic(spark: SparkSession, root: str) -> DataFrame:

@@ -134,24 +134,17 @@ def landing_batch_handler(spark: SparkSession, table: str, path: str, checkpoint
                           after_write=None):
     """The per-batch work of the landing job, as a ``foreachBatch`` handler.
 
-    1. Drop copies: exact copies within the batch, and records at or below the
-       highest offset already landed for their topic partition.
+    1. Decode the batch's records. ``source`` holds each record once (``distinct_records``
+       for landed files), in any order of offsets.
     2. Stage the batch's Parquet files by dt/hr, then move them into the table under
        batch-id names, replacing the files of an earlier attempt of this batch.
     3. Advance the commit watermark, commit the partitions that are due, and save the
-       watermark, pending partitions and landed offsets for this batch id.
+       watermark and pending partitions for this batch id.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state = PC.load_state(spark, checkpoint, before_batch=batch_id)
-        records = spread(batch)
-        if state.offsets:
-            marks = spark.createDataFrame(
-                [(int(p), int(o)) for p, o in state.offsets.items()], "_p int, _o bigint")
-            records = (records.join(F.broadcast(marks), F.col("partition") == F.col("_p"), "left")
-                       .where(F.col("_o").isNull() | (F.col("offset") > F.col("_o")))
-                       .drop("_p", "_o"))
-        rows = landing_rows(records).persist()
+        rows = landing_rows(spread(batch)).persist()
         try:
             staged = f"{checkpoint.rstrip('/')}/staging/batch-{batch_id:012d}"
             FileSystem(spark, staged).delete(staged, True)
@@ -165,8 +158,6 @@ def landing_batch_handler(spark: SparkSession, table: str, path: str, checkpoint
             touched = rows.groupBy("dt", "hr").agg(F.max("log_ts").alias("m")).collect()
         finally:
             rows.unpersist()
-        # Highest offset per topic partition, from two narrow columns of the raw batch.
-        offsets = batch.groupBy("partition").agg(F.max("offset").alias("o")).collect()
         times = [r["m"] for r in touched if r["m"] is not None]
         if times:
             top = max(times)
@@ -174,9 +165,6 @@ def landing_batch_handler(spark: SparkSession, table: str, path: str, checkpoint
                 state.max_event_time = top
         state.pending = sorted(set(state.pending) | {(r["dt"], r["hr"]) for r in touched},
                                key=lambda p: (p[0] or "", p[1] or ""))
-        for r in offsets:
-            key = str(r["partition"])
-            state.offsets[key] = max(int(r["o"]), state.offsets.get(key, -1))
         PC.commit_due(spark, table, path, state, lag_seconds, delay_seconds)
         PC.save_state(spark, checkpoint, batch_id, state)
 
@@ -214,7 +202,7 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 def run_landing(spark: SparkSession, root: str, label: str) -> tuple[str, str, str]:
     run = S.fresh_dir(spark, label)
     table = f"landed_orders_{run.rsplit('-', 1)[-1]}"
-    source = landed_records(spark, stream_path(root, ORDER_TOPIC), stream=True)
+    source = distinct_records(landed_records(spark, stream_path(root, ORDER_TOPIC), stream=True))
     wait(start_hourly_landing(spark, source, table, f"{run}/table", f"{run}/checkpoint",
                               trigger=None))
     return table, f"{run}/table", f"{run}/checkpoint"

@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 from ..tables import utc_wall_clock
 
 
-def table_events(feed: DataFrame, database: str, table: str,
-                 copy_window: str = "1 hour") -> DataFrame:
+def table_events(feed: DataFrame, database: str, table: str) -> DataFrame:
     """Events of one table, each position once.
 
     Events of other tables are dropped even where their keys overlap. A redelivered
-    copy shares the position; in a stream, copies are dropped within ``copy_window``
-    of commit time.
+    copy shares the position; a stream keeps all positions as state, so that late events stay.
     """
     events = feed.where((F.col("db") == database) & (F.col("tbl") == table))
     if events.isStreaming:
-        return events.withWatermark("ts", copy_window).dropDuplicatesWithinWatermark(["pos"])
+        return events.dropDuplicates(["pos"])
     # A redelivered event is an exact copy, so a hash-aggregated distinct drops it.
     return events.distinct()
 

@@ -64,15 +64,13 @@ def spread(records: DataFrame) -> DataFrame:
     return records
 
 
-def distinct_records(records: DataFrame, copy_window: str = "2 hours") -> DataFrame:
+def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Batch input is deduplicated exactly. Streaming input keeps the record ids of the
-    last ``copy_window`` of broker time as state; copies share the broker timestamp.
+    Landed record files may repeat records in any later file and arrive in any order, so a
+    stream of them keeps the ids of all records as state, without a watermark that would drop late
+    ones. A stream from Kafka has no copies and needs no such filter.
     """
-    if records.isStreaming:
-        return (records.withWatermark("timestamp", copy_window)
-                .dropDuplicatesWithinWatermark(RECORD_ID))
     return records.dropDuplicates(RECORD_ID)
 
 

@@ -1,74 +1,27 @@
-"""Latest user name and latest behavior per user, kept in the streaming state store.
+"""Latest name and latest behavior per user, kept by a streaming aggregation.
 
-Both line streams are parsed, tagged and reduced within each task to the highest
-``seq`` per user and kind. A stateful step per ``user_id`` keeps the latest user line
-and the latest behavior seen so far, whatever their arrival order, and emits the
-user's current record (latest name with latest behavior, or NULLs) whenever the user
-has a user line and the batch changed something. Behaviors of users without a user
-line wait in the state until the user arrives.
+State is one row per user: the values with the highest arrival number. Each task first reduces
+its lines to one row per user, so a user with very many lines sends few rows to the state.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The stateful function runs on executors; ship this module's code with it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-TAGGED = "user_id bigint, kind string, seq bigint, user_name string, item_id bigint, behavior string"
-STATE = "u_seq long, user_name string, b_seq long, item_id long, behavior string"
-RECORD = "user_id bigint, user_name string, item_id bigint, behavior string"
-
 
 def tagged_values(users: DataFrame, behaviors: DataFrame) -> DataFrame:
-    """Parsed users and behaviors as one relation of tagged values."""
-    u = users.select("user_id", F.lit("user").alias("kind"), "seq", "user_name",
-                     F.lit(None).cast("bigint").alias("item_id"),
-                     F.lit(None).cast("string").alias("behavior"))
-    b = behaviors.select("user_id", F.lit("behavior").alias("kind"), "seq",
-                         F.lit(None).cast("string").alias("user_name"), "item_id", "behavior")
-    return u.unionByName(b)
-
-
-def _latest_per_user_and_kind(chunks):
-    """Map-side reduction: within each chunk, the highest-seq value per user and kind."""
-    for chunk in chunks:
-        yield chunk.sort_values("seq").drop_duplicates(["user_id", "kind"], keep="last")
-
-
-def _clean(v):
-    return None if v is None or v is pd.NA or (isinstance(v, float) and pd.isna(v)) else v
-
-
-def _update_user(key, frames, state):
-    if state.exists:
-        u_seq, user_name, b_seq, item_id, behavior = state.get
-    else:
-        u_seq, user_name, b_seq, item_id, behavior = -1, None, -1, None, None
-    changed = False
-    for frame in frames:
-        for row in frame.itertuples(index=False):
-            if row.kind == "user" and row.seq > u_seq:
-                u_seq, user_name, changed = int(row.seq), _clean(row.user_name), True
-            elif row.kind == "behavior" and row.seq > b_seq:
-                b_seq, behavior, changed = int(row.seq), _clean(row.behavior), True
-                item_id = _clean(row.item_id)
-                item_id = None if item_id is None else int(item_id)
-    state.update((u_seq, user_name, b_seq, item_id, behavior))
-    if changed and u_seq >= 0:
-        yield pd.DataFrame({"user_id": [int(key[0])], "user_name": [user_name],
-                            "item_id": pd.array([item_id], dtype="Int64"),
-                            "behavior": [behavior]})
+    """Parsed users and behaviors as one relation: each row has the arrival number of its kind."""
+    u = users.select("user_id", F.col("seq").alias("user_seq"), "user_name")
+    b = behaviors.select("user_id", F.col("seq").alias("behavior_seq"), "item_id", "behavior")
+    return u.unionByName(b, allowMissingColumns=True)
 
 
 def latest_record_stream(values: DataFrame) -> DataFrame:
-    """Per batch, the current record of every user the batch changed (streaming)."""
-    reduced = values.mapInPandas(_latest_per_user_and_kind, TAGGED)
-    return reduced.groupBy("user_id").applyInPandasWithState(
-        _update_user, outputStructType=RECORD, stateStructType=STATE,
-        outputMode="append", timeoutConf="NoTimeout")
+    """The current record of every user with a name; in update mode, of those a batch changed."""
+    return (values.groupBy("user_id")
+            .agg(F.max("user_seq").alias("user_seq"),
+                 F.max_by("user_name", "user_seq").alias("user_name"),
+                 F.max_by(F.struct("item_id", "behavior"), "behavior_seq").alias("last"))
+            .where(F.col("user_seq").isNotNull())
+            .select("user_id", "user_name", "last.item_id", "last.behavior"))
