@@ -3,7 +3,8 @@
 import uuid
 
 from tidepool.plans.students import copy_table, read_students, warehouse_query
-from tidepool.sinks.jdbc import execute_statements
+from tidepool.sinks.jdbc import create_keyed_table, execute_statements, jdbc_upsert, text_type
+from tidepool.sources.jdbc import jdbc_query_scan, jdbc_table_scan
 from tidepool.sources.lines import csv_scan
 
 from .helpers import bag
@@ -52,17 +53,23 @@ def test_csv_scan_has_no_quoting_or_trimming(spark, scratch):
     assert [r["f0"] for r in csv_scan(spark, path).collect()] == ['a', '"q', "\tx", "", "  ", "solo"]
 
 
-def test_upsert_statements_for_other_databases():
-    from tidepool.sinks.jdbc import merge_statements
-    pg = merge_statements("board", "board_stage", ["gender", "rn"], ["gender", "rn", "name", "sum_score"],
-                          dialect="postgresql")
-    assert pg[0].startswith("DELETE FROM board WHERE EXISTS")
-    assert "ON CONFLICT (gender, rn) DO UPDATE SET name = EXCLUDED.name, sum_score = EXCLUDED.sum_score" in pg[1]
-    my = merge_statements("board", "board_stage", ["gender", "rn"], ["gender", "rn", "name", "sum_score"],
-                          dialect="mysql")
-    assert "ON DUPLICATE KEY UPDATE name = VALUES(name), sum_score = VALUES(sum_score)" in my[1]
-    ansi = merge_statements("board", "s", ["gender"], ["gender", "name"], key_casts={"gender": "VARCHAR(10)"})
-    assert "CAST((CAST(t.gender AS VARCHAR(10)) || '.') AS VARCHAR(11))" in ansi[1]
+def test_upsert_replaces_staged_keys(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    create_keyed_table(spark, url, "notes", {"id": "BIGINT", "note": text_type(url)}, "id")
+    long_note = "x" * 5000
+    schema = "id bigint, note string, delete_flag int"
+    jdbc_upsert(spark.createDataFrame([(1, "a", 0), (2, "b", 0), (3, None, 0)], schema), url, "notes", "id")
+    jdbc_upsert(spark.createDataFrame([(1, None, 1), (2, long_note, 0), (9, None, 1)], schema), url, "notes", "id")
+    assert bag(jdbc_table_scan(spark, url, "notes", "id bigint, note string").collect()) == bag(
+        [(2, long_note), (3, None)])
+
+
+def test_query_result_read_in_slices_is_whole(spark):
+    url = derby(spark)
+    query = "SELECT ID AS id, COUNT(*) AS n FROM STUDENTS GROUP BY ID"
+    for slices, low, high in ((1, 0, 1), (3, 1, 6), (4, 100, 200)):
+        got = jdbc_query_scan(spark, url, query, "id bigint, n bigint", None, "id", slices, low, high)
+        assert bag(got.collect()) == bag([(1, 2), (2, 1), (None, 1), (5, 1), (900, 1), (-4, 1)])
 
 
 def test_command_line_runs_a_job(spark, sf01, scratch, capsys):

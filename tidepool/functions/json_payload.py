@@ -19,12 +19,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .variants import NUMERIC_VARIANT
+
 # Field names of the order payload and the variant struct they are read into.
-ORDER_STRUCT = "struct<user_id:variant,order_amount:variant,log_ts:variant>"
+ORDER_STRUCT = "struct<user_id:variant,order_amount:variant,log_ts:variant,channel:variant>"
 
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})([.]([0-9]{1,9}))?\z"
-NUMERIC_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)\z"
 
 
 def payload_object(value: Column, fields: str = ORDER_STRUCT) -> Column:
@@ -69,31 +70,32 @@ def variant_timestamp_ms(v: Column) -> Column:
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-def decode_orders(records: DataFrame) -> DataFrame:
+def decode_orders(records: DataFrame, channel: bool = False) -> DataFrame:
     """Topic records with ``order``: the decoded fields, or NULL for a rejected payload.
 
     The payload is parsed once per record, in a projection; callers keep or drop
     records with a generator over ``order`` (zero or one row per record), which the
-    optimizer cannot move below the parse.
+    optimizer cannot move below the parse. ``channel`` adds the sales channel to the fields.
     """
     parsed = records.select("topic", "partition", "offset", "value",
                             payload_object(F.col("value")).alias("_o"))
+    extra = [variant_text(F.col("_o.channel")).alias("channel")] if channel else []
     order = F.when(F.col("_o").isNotNull(), F.struct(
         variant_text(F.col("_o.user_id")).alias("user_id"),
         variant_decimal_number(F.col("_o.order_amount")).alias("order_amount"),
-        variant_timestamp_ms(F.col("_o.log_ts")).alias("log_ts")))
+        variant_timestamp_ms(F.col("_o.log_ts")).alias("log_ts"), *extra))
     return parsed.select("topic", "partition", "offset", "value", order.alias("order"))
 
 
-def accepted_orders(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Decoded order rows of the accepted payloads: partition, offset, user_id, order_amount, log_ts.
+def accepted_orders(records: DataFrame, dedupe: bool = True, channel: bool = False) -> DataFrame:
+    """Decoded order rows of the accepted payloads: partition, offset, user_id, order_amount, log_ts[, channel].
 
     With ``dedupe`` a record read twice (same topic, partition and offset) gives one
     row. A re-read record is an exact copy, so copies are dropped after decoding with
     a hash-aggregated ``distinct`` over the small decoded rows: the exchange carries
     no payloads, and the copies are combined before it.
     """
-    decoded = decode_orders(records)
+    decoded = decode_orders(records, channel)
     # The record id passes through the generator unchanged, so an exchange on it
     # before decoding still serves the grouping below.
     rows = decoded.select(*RECORD_ID, F.explode(F.filter(F.array("order"), lambda o: o.isNotNull()))

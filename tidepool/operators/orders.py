@@ -39,6 +39,12 @@ def hourly_totals(orders: DataFrame) -> DataFrame:
         F.sum("order_amount").alias("amount_sum"))
 
 
+def channel_totals(orders: DataFrame) -> DataFrame:
+    """Per sales channel and event-time hour: channel, dt, hr, orders, amount_sum."""
+    return with_hour_partition(orders).groupBy("channel", "dt", "hr").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_amount").alias("amount_sum"))
+
+
 def hourly_users_estimate(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per event-time hour: dt, hr, users_est, a HyperLogLog++ estimate of distinct users."""
     hourly = with_hour_partition(orders)

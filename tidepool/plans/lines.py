@@ -16,6 +16,7 @@ from ..operators import lines as L
 from ..sinks import topic as K
 from ..sinks.files import FileSystem
 from ..streaming.latest_values import latest_record_stream, tagged_values
+from ..streaming.named_query import current_result, start_sql_over_stream
 from ..streaming.runner import start_foreach_batch, wait
 from ..tables import NUMBERED_LINE, TOPIC_RECORD, stream_path, table_path
 
@@ -144,6 +145,31 @@ def user_behavior_left_join(spark: SparkSession, root: str) -> DataFrame:
     return net_join_rows(spark, f"{run}/changes")
 
 
+# ---------------------------------------------------------------- SQL over the behavior stream
+
+ITEM_VIEW_BUY_COUNTS = """
+SELECT itemId AS item_id, COUNT(*) AS events,
+       COUNT_IF(LOWER(TRIM(behavior)) = 'view') AS views,
+       COUNT_IF(LOWER(TRIM(behavior)) = 'buy') AS buys
+FROM behavior_table GROUP BY itemId
+"""
+
+
+def behavior_table_stream(lines: DataFrame) -> DataFrame:
+    """Valid behavior lines under the column names that queries use: userId, itemId, behavior."""
+    return D.parse_behavior_lines(lines).select(F.col("user_id").alias("userId"),
+                                                F.col("item_id").alias("itemId"), "behavior")
+
+
+def item_view_buy_counts(spark: SparkSession, root: str, sql: str = ITEM_VIEW_BUY_COUNTS) -> DataFrame:
+    """Views and purchases per item, kept current by a SQL query over the stream ``behavior_table``."""
+    run = S.fresh_dir(spark, "item-view-buy-counts")
+    lines = spark.readStream.schema(NUMBERED_LINE).parquet(stream_path(root, "behavior_lines"))
+    wait(start_sql_over_stream(behavior_table_stream(lines), "behavior_table", sql, f"{run}/counts",
+                               f"{run}/checkpoint"))
+    return current_result(spark, f"{run}/counts", ["item_id"])
+
+
 # ---------------------------------------------------------------- latest behavior topic
 
 def read_keyed_topic(spark: SparkSession, topic_path: str) -> DataFrame:

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from .. import session as S
 from ..functions.json_payload import accepted_orders, rejected_orders
 from ..operators import orders as O
+from ..operators.as_of import latest_at
 from ..sources.topic import distinct_records, landed_records, spread, typed_records
 from ..streaming import partition_commit as PC
 from ..streaming.runner import start_foreach_batch, start_to_files, wait
 from ..sinks.files import FileSystem, move_batch_files
-from ..tables import stream_path, table_path
+from ..sinks.topic import keyed_records
+from ..tables import stream_path, table_path, utc_wall_clock
 
 ORDER_TOPIC = "order_topic"
 LANDED_SCHEMA = "user_id string, order_amount double, dt string, hr string"
@@ -50,6 +52,21 @@ def order_hourly_totals(spark: SparkSession, root: str) -> DataFrame:
     return O.hourly_totals(order_rows(spark, root))
 
 
+def order_amount_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly order totals per sales channel."""
+    return O.channel_totals(accepted_orders(order_records(spark, root), channel=True))
+
+
+def order_profile_at_time(spark: SparkSession, root: str) -> DataFrame:
+    """Every order with the member's profile as it stood at the order's event time."""
+    records = landed_records(spark, table_path(root, "profile_topic"))
+    profiles = keyed_records(records, "user_id bigint", "user_name string, item_id bigint, behavior string", "user_id")
+    states = profiles.select(F.col("user_id").cast("string").alias("user_id"), "offset",
+                             utc_wall_clock(F.col("timestamp")).alias("log_ts"), F.col("row").alias("state"))
+    found = latest_at(order_rows(spark, root), states, "user_id", "log_ts", "offset")
+    return found.select("partition", "offset", "user_id", "order_amount", "log_ts", "state.*")
+
+
 def order_hourly_users_approx(spark: SparkSession, root: str) -> DataFrame:
     return O.hourly_users_estimate(order_rows(spark, root))
 

@@ -15,7 +15,7 @@ from ..operators import push as U
 from ..sinks.topic import write_kafka, write_record_files
 from ..streaming.runner import start_to_files, wait
 from ..sources.topic import spread
-from ..tables import TOPIC_RECORD, stream_path, table_path
+from ..tables import TOPIC_RECORD, stream_path, table_path, utc_wall_clock
 
 FIELD_NAMES = [name for _, name, _ in PUSH_FIELDS]
 MESSAGE = ("messageId string, taskId string, targetType int, targetValue string, "
@@ -101,6 +101,12 @@ def push_task_device_reach(spark: SparkSession, root: str) -> DataFrame:
     return U.task_reach(push_protobuf_ingest(spark, root))
 
 
+def push_task_completion(spark: SparkSession, root: str) -> DataFrame:
+    """Whether and when each push task had reached its declared number of targets."""
+    messages = decoded_messages(push_records(spark, root), with_timestamp=True)
+    return U.task_completion(messages.withColumn("timestamp", utc_wall_clock(F.col("timestamp"))))
+
+
 def push_device_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Devices that more than one push task targets, to size deduplicated sends."""
     return U.device_overlap(push_protobuf_ingest(spark, root))

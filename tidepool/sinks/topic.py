@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..tables import utc_wall_clock
-
 
 def key_partition(key: Column, partitions: int) -> Column:
     """Topic partition of a key: a hash of the key bytes, so a key always lands in one."""
@@ -58,6 +56,20 @@ def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
      .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
 
 
+def decoded_row(value: Column, value_schema: str) -> Column:
+    """A record's JSON value as a struct. Writers may leave raw tabs and the like inside strings."""
+    return F.from_json(value.cast("string"), value_schema, {"allowUnquotedControlChars": "true"})
+
+
+def keyed_records(records: DataFrame, key_schema: str, value_schema: str, key_field: str) -> DataFrame:
+    """Every record of a keyed topic: the key field from its JSON key, partition, offset, timestamp,
+    ``value`` and ``row`` (NULL for a delete)."""
+    key = F.from_json(F.col("key").cast("string"), key_schema)[key_field]
+    return (records.select(key.alias(key_field), "partition", "offset", "timestamp", "value",
+                           decoded_row(F.col("value"), value_schema).alias("row"))
+            .where(F.col(key_field).isNotNull()))
+
+
 def upsert_topic_table(records: DataFrame, key_schema: str, value_schema: str,
                        key_field: str) -> DataFrame:
     """A keyed upsert topic read as a table: last record per key wins, NULL value deletes.
@@ -66,23 +78,13 @@ def upsert_topic_table(records: DataFrame, key_schema: str, value_schema: str,
     Write order is offset order within the key's partition. The key column of the
     result comes from the key; the other columns from the JSON value.
     """
-    key = F.from_json(F.col("key").cast("string"), key_schema)[key_field]
     last = F.max_by(F.struct("value"), F.struct("offset", "partition"))
-    latest = (records.withColumn("_k", key).where(F.col("_k").isNotNull())
-              .groupBy("_k").agg(last.alias("_r"))
-              .where(F.col("_r.value").isNotNull()))
-    # Writers may leave raw control characters (tabs) inside JSON strings; keep them.
-    decoded = F.from_json(F.col("_r.value").cast("string"), value_schema,
-                          {"allowUnquotedControlChars": "true"})
-    return latest.select(F.col("_k").alias(key_field), decoded.alias("_v")).select(
+    latest = (keyed_records(records, key_schema, value_schema, key_field)
+              .groupBy(key_field).agg(last.alias("_r")).where(F.col("_r.value").isNotNull()))
+    return latest.select(key_field, decoded_row(F.col("_r.value"), value_schema).alias("_v")).select(
         key_field, *[F.col(f"_v.{c}") for c in _field_names(value_schema) if c != key_field])
 
 
 def _field_names(ddl: str) -> list[str]:
     from pyspark.sql.types import StructType
     return [f.name for f in StructType.fromDDL(ddl).fields]
-
-
-def record_timestamps(records: DataFrame) -> DataFrame:
-    """Records with the broker timestamp as UTC wall-clock TIMESTAMP_NTZ."""
-    return records.withColumn("timestamp", utc_wall_clock(F.col("timestamp")))
