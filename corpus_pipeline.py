@@ -6,6 +6,8 @@ the ``docs`` of the next one. All but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,19 @@ from tidepool.llm.queries import piece_model, read
 from tidepool.llm.shared import saved
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is in ``ids``; null matches null."""
-    wanted = ids.select(F.col("doc_id").alias("_wanted")).hint("merge")
-    return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_wanted"]), "left_semi")
+def _one_each(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is in ``choose(rows)``, where each of ``rows`` has a ``doc_id`` of its own.
+
+    It orders rows as ``docs`` does, nulls last, and tells repeated rows apart by a number. The
+    numbered rows are stored, so that every read finds the same numbers.
+    """
+    # Under names of their own, so that columns of ``docs`` may have any name.
+    names = [c if c == "text" else f"_{i}" for i, c in enumerate(docs.columns)]
+    given = F.col(names[docs.columns.index("doc_id")])
+    own = F.struct(F.isnull(given).alias("unnamed"), given.alias("id"), F.monotonically_increasing_id().alias("number"))
+    rows = saved(docs.toDF(*names).withColumn("doc_id", own), "numbered-documents")
+    wanted = choose(rows.select("doc_id", "text")).select("doc_id").hint("merge")
+    return rows.join(wanted, "doc_id", "left_semi").select(*names).toDF(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,13 +45,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with equal text."""
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    return _one_each(docs, lambda rows: exact_dedup.exact_duplicates(rows).where("kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    return _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return _one_each(docs, lambda rows: simhash.near_duplicates(rows).where("doc_id = component_id"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

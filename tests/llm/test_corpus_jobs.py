@@ -190,3 +190,13 @@ def test_pipeline_handles_odd_rows_and_clashing_columns(spark, docs):
         assert found.columns == rows.columns
         rows = corpus_pipeline.saved(found, "stage")
     assert corpus_pipeline.token_ids(spark, rows, "").where("NOT restored").count() <= 3
+
+
+@pytest.mark.parametrize("stage", ["without_exact_copies", "without_near_copies"])
+def test_one_row_of_each_group_stays_when_rows_repeat_or_have_no_id(spark, stage):
+    import corpus_pipeline
+    # Made up: a document loaded twice, one with a copy under another id, and copies without id.
+    a, b, c = (" ".join(f"{word}{i}" for i in range(40)) for word in ("red", "sea", "oak"))
+    rows = [(1, a), (1, a), (2, b), (3, b), (None, b), (None, c), (None, c), (None, c)]
+    found = getattr(corpus_pipeline, stage)(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, found.collect()), key=lambda row: row[1]) == [(None, c), (1, a), (2, b)]
