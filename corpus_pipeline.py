@@ -37,10 +37,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     carried = tuple(docs.columns)
     # Under names of their own, so that columns of ``docs`` may be called as the predictions are.
     inner = docs.toDF(*[c if c in ("doc_id", "text", "lang") else f"_{i}" for i, c in enumerate(carried)])
-    found = language_id.predict_languages(inner, model, tuple(inner.columns))
+    found = language_id.predict_languages(inner.where(language_id.letters(F.col("text"))), model, tuple(inner.columns))
     lang = F.coalesce("lang", F.when(F.col("lang_pred") != "und", F.col("lang_pred")))
-    return (found.where((F.col("lang_pred") != "und") | F.lit(not model.languages)).withColumn("lang", lang)
-            .select(*inner.columns).toDF(*carried))
+    return found.withColumn("lang", lang).select(*inner.columns).toDF(*carried)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -200,3 +200,10 @@ def test_one_row_of_each_group_stays_when_rows_repeat_or_have_no_id(spark, stage
     rows = [(1, a), (1, a), (2, b), (3, b), (None, b), (None, c), (None, c), (None, c)]
     found = getattr(corpus_pipeline, stage)(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(map(tuple, found.collect()), key=lambda row: row[1]) == [(None, c), (1, a), (2, b)]
+
+
+def test_texts_without_letters_go_also_when_no_language_is_known(spark):
+    import corpus_pipeline
+    rows = [(1, "some words", None), (2, None, None), (3, "12 + 3", None), (4, "", None)]
+    found = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert list(map(tuple, found.collect())) == [rows[0]]
