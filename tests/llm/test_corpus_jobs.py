@@ -73,6 +73,18 @@ def test_passages_equal_brute_force(docs):
     assert sorted(map(tuple, passage_dedup.remove_repeated_passages(docs).collect())) == want
 
 
+def test_passages_of_documents_without_id_go_only_when_they_recur(spark):
+    # Made up: texts of distinct words, some with a phrase or a passage of others.
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    phrase, passage = words("phrase", 8), words("passage", 30)
+    rows = [(1, f"{words('a', 30)} {phrase} {words('b', 30)}"), (None, f"{words('c', 30)} {phrase} {words('d', 30)}"),
+            (2, f"{words('e', 9)} {passage}"), (None, f"{passage} {words('f', 7)}"),
+            (None, words("g", 25)), (None, words("g", 25)), (None, None)]
+    found = passage_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found.collect())
+    assert got == [(0, 0, 0), (0, 25, 0), (0, 25, 25), (0, 37, 30), (0, 68, 0), (1, 68, 0), (2, 39, 0)]
+
+
 def test_near_copies_equal_brute_force(docs):
     prints = {}
     for row in docs.collect():

@@ -155,19 +155,22 @@ def _remove(window: int):
 def _recurring_windows(docs: DataFrame, window: int) -> DataFrame:
     """Every document with either its digest, or its text and its windows that hold a recurring phrase.
 
-    ``runs`` has the places of those windows and ``hashes`` their distinct hashes.
+    ``runs`` has the places of those windows and ``hashes`` their distinct hashes; ``number`` tells rows apart.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(partitions * SHARDS)).cast("int")
+    # Documents without an identifier are dealt out by their text.
+    unnamed_text = F.when(F.isnull("doc_id"), F.col("text"))
+    shard = F.pmod(F.xxhash64("doc_id", unnamed_text), F.lit(partitions * SHARDS)).cast("int")
     texts = docs.select(shard.alias("shard"), "doc_id", "text")
     phrases = texts.select("shard", "text").mapInArrow(_phrases(window), "shard int, phrase binary, n long")
     recurring = (phrases.withColumn("total", F.sum("n").over(Window.partitionBy("phrase"))).where("total > 1")
                  .select("shard", F.lit(False).alias("is_doc"), F.lit(None).cast(kind).alias("doc_id"), F.col("phrase").alias("text")))
     sharded = (recurring.union(texts.select("shard", F.lit(True), "doc_id", F.col("text").cast("binary")))
                .repartition(partitions, "shard").sortWithinPartitions("shard", "is_doc"))
-    return saved(sharded.mapInArrow(_search(window), f"doc_id {kind}, n_words long, sha256 string, text string, "
-                                                      "runs array<int>, hashes array<long>"), "recurring-windows")
+    found = sharded.mapInArrow(_search(window), f"doc_id {kind}, n_words long, sha256 string, text string, "
+                                                "runs array<int>, hashes array<long>")
+    return saved(found.withColumn("number", F.monotonically_increasing_id()), "recurring-windows")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -176,17 +179,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     Words lie between ASCII white space. A word goes if a run of ``window`` words that covers
     it also starts earlier: in a document with a smaller ``doc_id``, or earlier in the same
     one. ``kept_sha256`` is the digest of the words that stay, joined by single spaces. Null and blank texts have
-    no words. ``doc_id`` identifies a document and must not be null; repeated rows get equal results and do not
-    count as repeats of each other. An empty table gives an empty result; other columns are ignored.
+    no words. ``doc_id`` identifies a document; repeated rows get equal results and do not
+    count as repeats of each other. Each row without ``doc_id`` is a document of its own; these come after all others,
+    in an order that depends on their texts. An empty table gives an empty result; other columns are ignored.
 
     Windows are compared by 64-bit hashes.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = _recurring_windows(docs, window)
     free_shuffles(docs.sparkSession)
-    first = (found.select("doc_id", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
-             .groupBy("doc_id").agg(F.collect_list("hash").alias("first")))
-    changed = (found.where(F.col("text").isNotNull()).select("doc_id", "text", "runs").join(first, "doc_id", "left")
+    key = "doc_id"
+    if not found.where(F.isnull("doc_id")).isEmpty():
+        # Only then, since a single column is cheaper to compare.
+        key, unnamed = "key", F.isnull("doc_id")
+        own = F.when(unnamed, F.struct(F.xxhash64("text").alias("text_hash"), "number"))
+        found = found.withColumn(key, F.struct(unnamed.alias("unnamed"), "doc_id", own.alias("own")))
+    first = (found.select(key, F.explode("hashes").alias("hash")).groupBy("hash").agg(F.min(key).alias(key))
+             .groupBy(key).agg(F.collect_list("hash").alias("first")))
+    changed = (found.where(F.col("text").isNotNull()).select(*dict.fromkeys([key, "doc_id", "text", "runs"]))
+               .join(first, key, "left").select("doc_id", "text", "runs", "first")
                .mapInArrow(_remove(window), f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string"))
     same = found.where(F.col("text").isNull()).select("doc_id", "n_words", F.lit(0).cast("long"), "sha256")
     return changed.union(same)
