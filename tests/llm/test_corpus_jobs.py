@@ -166,7 +166,7 @@ def test_models_learn_languages_and_toxic_words(spark):
     seen, held = docs.where("doc_id < 200"), docs.where("doc_id >= 200")
     languages = language_id.predict_languages(held, language_id.train(seen)).join(held, "doc_id")
     assert languages.where("lang_pred = lang").count() >= 95
-    scores = toxicity.score_toxicity(held, toxicity.train(seen, F.col("toxic"))).join(held, "doc_id")
+    scores = toxicity.score_toxicity(held, toxicity.train(seen, seen.select("doc_id", "toxic"))).join(held, "doc_id")
     assert scores.where("predicted = toxic").count() >= 95
 
 
@@ -189,7 +189,7 @@ def test_empty_tables_give_empty_results(spark, nothing):
                   passage_dedup.remove_repeated_passages(nothing), sentence_pieces.encode_pieces(nothing, model),
                   token_counts.count_tokens(nothing, model), source_mixing.mix_sources(nothing),
                   language_id.predict_languages(nothing, language_id.train(nothing)),
-                  toxicity.score_toxicity(nothing, toxicity.train(nothing, F.lit(1))),
+                  toxicity.score_toxicity(nothing, toxicity.train(nothing, nothing.select("doc_id", "copy"))),
                   vector_search.nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))):
         assert found.count() == 0
 

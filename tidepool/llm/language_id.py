@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.ranking import top_n
 from . import recurrent
-from .shared import byte_slices, ranges
+from .shared import byte_slices, picked, ranges
 
 WINDOW = 64  # bytes that the network reads in one piece
 HIDDEN = 8
@@ -31,13 +30,13 @@ def letters(text: Column) -> Column:
 def training_windows(docs: DataFrame, per_language: int) -> list[tuple[str, bytes]]:
     """One window from each of ``per_language`` documents of every language, picked by hash.
 
-    At most ``per_language`` rows of at most 4 * ``WINDOW`` bytes reach the driver per language.
+    At most ``per_language`` rows of at most 4 * ``WINDOW`` bytes reach the driver for each of the 200 most
+    frequent languages; rarer ones are not learned.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.length("text") - WINDOW + 1)) + 1
     rows = (docs.where(F.col("lang").isNotNull() & letters(F.col("text")))
             .select("doc_id", "lang", F.encode(F.substr("text", place.cast("int"), F.lit(WINDOW)), "UTF-8").alias("piece")))
-    picked = top_n(rows, ["lang"], [F.xxhash64("doc_id", F.lit(1)), F.col("piece")], per_language)
-    return sorted((r.lang, bytes(r.piece)[:WINDOW]) for r in picked.select("lang", "piece").collect())
+    return sorted((r.lang, bytes(r.piece)[:WINDOW]) for r in picked(rows, "lang", per_language).collect())
 
 
 class LanguageModel:

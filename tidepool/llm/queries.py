@@ -8,10 +8,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (exact_dedup, language_id, line_dedup, passage_dedup, sentence_pieces, simhash, source_mixing,
-               token_counts, toxicity, vector_search)
+from . import (exact_dedup, language_id, line_dedup, passage_dedup, phrases, quality_rules, sentence_pieces, simhash,
+               source_mixing, token_alignment, token_counts, toxicity, vector_search)
 
 VOCABULARY = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -29,6 +30,12 @@ def piece_model(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def byte_vocabulary(folder: str | None = None) -> str:
+    """The text of the byte-level vocabulary file, which tasks receive from here (about 2 MB)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY), encoding="utf-8") as file:
+        return file.read()
+
+
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
     return token_counts.count_tokens(read(spark, root, "documents"), piece_model())
@@ -77,8 +84,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     docs = read(spark, root, "documents")
-    labels = read(spark, root, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels, "doc_id").where(~held_out(5, 0)), F.col("toxic"))
+    model = toxicity.train(docs, read(spark, root, "labels").where(~held_out(5, 0)).select("doc_id", "toxic"))
     return (toxicity.score_toxicity(docs, model)
             .select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted"))
 
@@ -91,3 +97,23 @@ def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document before and after removing passages that occurred earlier."""
     return passage_dedup.remove_repeated_passages(read(spark, root, "documents"))
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than apart."""
+    return phrases.collocations(read(spark, root, "documents"))
+
+
+def document_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    found = token_alignment.align_tokens(read(spark, root, "documents"), byte_vocabulary(), piece_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements and failed quality rules of every document, and whether the latest policy keeps it."""
+    ledger = quality_rules.apply_policy(quality_rules.rule_ledger(read(spark, root, "documents")))
+    base = quality_rules.POLICIES[quality_rules.BASE]
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         quality_rules.failed(base).alias("base_failed"), "kept", "failures", "policy")

@@ -8,7 +8,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 
@@ -34,6 +35,29 @@ def free_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+def first_of_groups(rows: DataFrame, groups: list[str], order: list[Column], n: int, parts: int = 64) -> DataFrame:
+    """The first ``n`` rows of each group, with their ``rank`` from 1.
+
+    Rows first compete within ``parts`` parts of their group, so that no task sorts a large group.
+    """
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).alias("_part")
+    within = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    best = rows.select("*", part).withColumn("rank", within(*groups, "_part")).where(F.col("rank") <= n).drop("_part")
+    return best.withColumn("rank", within(*groups)).where(F.col("rank") <= n)
+
+
+def picked(rows: DataFrame, group: str, n: int, groups: int = 200) -> DataFrame:
+    """``n`` rows of each of the ``groups`` most frequent values of ``group``, chosen by a hash of ``doc_id``.
+
+    Only about twice as many rows as are picked leave the tasks that read them.
+    """
+    share = (rows.where(F.col(group).isNotNull()).groupBy(group).agg((2.0 * n / F.count("*")).alias("_share"))
+             .orderBy("_share", group).limit(groups))
+    place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30))
+    near = rows.join(F.broadcast(share), group).where(place < F.col("_share") * (1 << 30)).select(*rows.columns)
+    return first_of_groups(near, [group], [place, *map(F.col, rows.columns)], n).select(*rows.columns)
+
+
 def byte_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of ``batch`` with about ``limit`` bytes in ``column`` each.
 

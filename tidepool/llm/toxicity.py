@@ -15,12 +15,11 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.ranking import top_n
 from . import recurrent
-from .shared import WordPool, byte_slices, ranges
+from .shared import WordPool, byte_slices, picked, ranges
 
 WINDOW = 32  # words in a window; windows start every WINDOW / 2 words
 HIDDEN = 6
@@ -31,13 +30,17 @@ STEPS = 15  # learning steps of a training round at least
 _WORD = re.compile(r"\w+")
 
 
-def training_texts(docs: DataFrame, label: Column, per_label: int, longest: int) -> list[tuple[int, str]]:
-    """Whole texts of ``per_label`` documents of at most ``longest`` characters for each label,
-    picked by hash. This bounds what reaches the driver."""
-    rows = (docs.where(label.isNotNull() & (F.length("text") <= longest))
-            .select("doc_id", label.cast("int").alias("label"), "text"))
-    picked = top_n(rows, ["label"], [F.xxhash64("doc_id"), F.col("text")], per_label)
-    return sorted((r.label, r.text) for r in picked.select("label", "text").collect())
+def training_texts(docs: DataFrame, labels: DataFrame, per_label: int, longest: int) -> list[tuple[int, str]]:
+    """Whole texts of ``per_label`` documents for each label, without those of more than ``longest`` characters.
+
+    Documents are picked by their identifiers; only then are their texts looked up. This bounds what moves
+    and what reaches the driver. A repeated identifier counts once.
+    """
+    ids = labels.toDF("doc_id", "label").where("doc_id IS NOT NULL AND label IN (0, 1)").distinct()
+    texts = (docs.select("doc_id", "text").where(F.length("text") <= longest)
+             .join(F.broadcast(picked(ids, "label", per_label)), "doc_id")
+             .groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+    return sorted((int(r.label), r.text) for r in texts.select("label", "text").collect())
 
 
 class Features:
@@ -220,6 +223,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double, predicted int")
 
 
-def train(docs: DataFrame, label: Column, per_label: int = 2000, longest: int = 8000) -> ToxicityModel:
-    """A model learned from ``per_label`` documents of up to ``longest`` characters per label."""
-    return ToxicityModel(training_texts(docs, label, per_label, longest))
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 2000, longest: int = 8000) -> ToxicityModel:
+    """A model learned from ``per_label`` documents of up to ``longest`` characters per label.
+
+    ``labels`` has two columns: the identifier of a document, and its label 0 or 1.
+    """
+    return ToxicityModel(training_texts(docs, labels, per_label, longest))
