@@ -2,6 +2,7 @@
 checked after every micro-batch against the batch query over the current rows."""
 
 import datetime as dt
+import math
 import random
 
 from tidepool.operators import changelog as C
@@ -19,10 +20,19 @@ def ev(pos, op, before=None, after=None, tbl="exam_score", ts=T0):
 
 
 def board_rows(tables):
-    return sorted((r["gender"], r["rn"], r["name"], float(r["sum_exact"]) if r["sum_exact"] is not None else None)
+    return sorted((r["gender"], r["rn"], r["name"], r["sum_score"])
                   for r in tables.board.read_latest().collect())
 
 
+def totals_of(current):
+    """Sums and row counts per gender and name, added up in Python."""
+    groups = {}
+    for r in current.collect():
+        groups.setdefault((r["gender"], r["name"]), []).append(r["score"])
+    known = lambda scores: [s for s in scores if s is not None]
+    return bag([(*key, math.fsum(known(scores)) if known(scores) else None, len(scores)) for key, scores in groups.items()])
+
+
 WORKED_BATCHES = [
     [ev(1, "r", after=(1, "a", "F", 50.0)), ev(2, "r", after=(2, "a", "F", 40.0)),
      ev(3, "r", after=(3, "b", "F", 80.0)), ev(4, "r", after=(4, "c", "F", 70.0)),
@@ -133,13 +143,13 @@ def test_random_histories_match_batch_query(spark, scratch):
             tables.apply(spark.createDataFrame(part, CHANGE_EVENT), i).release()
             events = table_events(spark.createDataFrame(seen, CHANGE_EVENT), "school", "exam_score")
             current = C.current_rows(events)
-            want_totals = bag(C.sum_by_gender_name(current).collect())
-            got = tables.totals.read_latest().selectExpr(
-                "gender", "name", "cast(sum_exact as double) as sum_score", "row_count")
+            want_totals = totals_of(current)
+            got = C.with_sums(tables.totals.read_latest()).selectExpr(
+                "gender", "name", "sum_score", "row_count")
             assert bag(got.collect()) == want_totals, f"trial {trial} batch {i}"
             want_board = bag(C.leaderboard(current, 2).collect())
             got_board = tables.board.read_latest().selectExpr(
-                "gender", "name", "cast(sum_exact as double)", "rn")
+                "gender", "name", "sum_score", "rn")
             assert bag(got_board.collect()) == want_board, f"trial {trial} batch {i}"
             assert bag(tables.current_rows().collect()) == bag(current.collect())
 
@@ -207,10 +217,10 @@ def test_state_store_stream_matches_batch_query(spark, scratch):
     wait(q)
     events = table_events(spark.createDataFrame(rows, CHANGE_EVENT), "school", "exam_score")
     current = C.current_rows(events)
-    got = tables.totals.read_latest().selectExpr(
-        "gender", "name", "cast(sum_exact as double) as sum_score", "row_count")
-    assert bag(got.collect()) == bag(C.sum_by_gender_name(current).collect())
-    got_board = tables.board.read_latest().selectExpr("gender", "name", "cast(sum_exact as double)", "rn")
+    got = C.with_sums(tables.totals.read_latest()).selectExpr(
+        "gender", "name", "sum_score", "row_count")
+    assert bag(got.collect()) == totals_of(current)
+    got_board = tables.board.read_latest().selectExpr("gender", "name", "sum_score", "rn")
     assert bag(got_board.collect()) == bag(C.leaderboard(current, 2).collect())
 
 

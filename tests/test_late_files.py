@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidepool.functions.json_payload import payload_object
-from tidepool.operators.changelog import group_totals
+from tidepool.functions.exact_sums import exact_totals
+from tidepool.operators.changelog import leaderboard, with_sums
 from tidepool.plans.orders import read_landed, start_hourly_landing
 from tidepool.session import fresh_dir
 from tidepool.sources.topic import distinct_records, landed_records
@@ -72,5 +73,11 @@ def test_payload_must_be_one_object(spark):
 
 def test_sums_keep_all_decimals_of_scores(spark):
     rows = spark.createDataFrame([("a", 0.12345678), ("a", 0.00000001), ("b", 1e23)], "name string, score double")
-    got = {r.name: float(r.sum_exact) for r in group_totals(rows, ["name"]).collect()}
+    got = {r.name: r.sum_score for r in with_sums(exact_totals(rows, ["name"], "score")).collect()}
     assert got == {"a": 0.12345679, "b": 1e23}
+
+
+def test_near_ties_rank_by_their_exact_sums(spark):
+    rows = [("a", 0.12345678901233), ("b", 0.12345678901234), ("c", 1e26), ("d", 1e26), ("d", 1.0), ("d", -0.5)]
+    found = leaderboard(spark.createDataFrame([("F", *row) for row in rows], "gender string, name string, score double"), 4)
+    assert [r.name for r in found.orderBy("rn").collect()] == ["d", "c", "b", "a"]
