@@ -6,6 +6,9 @@ The order log is a topic of JSON payloads ``{"user_id", "order_amount", "log_ts"
 
 from __future__ import annotations
 
+from collections import defaultdict
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from ..operators.as_of import latest_at
 from ..sources.topic import distinct_records, landed_records, spread, typed_records
 from ..streaming import partition_commit as PC
 from ..streaming.runner import start_foreach_batch, start_to_files, wait
+from ..streaming.seen_offsets import SeenOffsets
 from ..sinks.files import FileSystem, move_batch_files
 from ..sinks.topic import keyed_records
 from ..tables import stream_path, table_path, utc_wall_clock
@@ -146,35 +150,72 @@ def landing_rows(records: DataFrame) -> DataFrame:
     return rows.select("user_id", "order_amount", "dt", "hr", "log_ts", "partition", "offset")
 
 
+ROWS_PER_FILE = 5_000_000
+# Held by a batch while it lands files below a path, and by a backfill of the same table.
+LANDING: defaultdict[str, Lock] = defaultdict(Lock)
+
+
+def one_task_per_file(rows: DataFrame, sizes: list[tuple[str | None, str | None, int]],
+                      rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """``rows`` dealt out so that each hour is written as few files.
+
+    ``sizes`` has the rows of each hour. An hour of up to ``rows_per_file`` rows goes to one task, a
+    larger one to as many hash buckets as it needs. The rows of an hour thus never depend on how Spark
+    plans the exchange.
+    """
+    spark = rows.sparkSession
+    large = [(dt, hr, -(-n // rows_per_file)) for dt, hr, n in sizes if n > rows_per_file]
+    files = len(sizes) - len(large) + sum(n for *_, n in large)
+    bucket = F.lit(0)
+    if large:
+        # At most one row per rows_per_file rows of the batch.
+        table = F.broadcast(spark.createDataFrame(large, "_dt string, _hr string, _buckets int"))
+        rows = rows.join(table, F.col("dt").eqNullSafe(F.col("_dt")) & F.col("hr").eqNullSafe(F.col("_hr")), "left")
+        bucket = F.pmod(F.xxhash64("partition", "offset"), F.coalesce("_buckets", F.lit(1)))
+    tasks = max(1, min(files, spark.sparkContext.defaultParallelism))
+    return rows.repartition(tasks, "dt", "hr", bucket)
+
+
+def landed_offsets(spark: SparkSession, checkpoint: str) -> SeenOffsets:
+    """The records that the landing job with this checkpoint has processed."""
+    return SeenOffsets(spark, f"{checkpoint.rstrip('/')}/landed-offsets")
+
+
 def landing_batch_handler(spark: SparkSession, table: str, path: str, checkpoint: str,
                           lag_seconds: int = WATERMARK_LAG_S, delay_seconds: int = COMMIT_DELAY_S,
-                          after_write=None):
+                          after_write=None, rows_per_file: int = ROWS_PER_FILE):
     """The per-batch work of the landing job, as a ``foreachBatch`` handler.
 
-    1. Decode the batch's records. ``source`` holds each record once (``distinct_records``
-       for landed files), in any order of offsets.
+    1. Drop records that an earlier batch has landed, whenever their copies arrive, and decode the others.
     2. Stage the batch's Parquet files by dt/hr, then move them into the table under
        batch-id names, replacing the files of an earlier attempt of this batch.
-    3. Advance the commit watermark, commit the partitions that are due, and save the
-       watermark and pending partitions for this batch id.
+    3. Keep the batch's offsets, advance the commit watermark, commit the partitions that are due,
+       and save the watermark and pending partitions for this batch id.
     """
+    offsets = landed_offsets(spark, checkpoint)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        state = PC.load_state(spark, checkpoint, before_batch=batch_id)
-        rows = landing_rows(spread(batch)).persist()
+    def land(batch: DataFrame, batch_id: int) -> list:
+        """Write the batch's new rows; returns the hours with their number of rows and latest time."""
+        again = F.col("dt").isin(_backfilled(spark, checkpoint, batch_id))
+        rows = landing_rows(spread(offsets.unseen(batch, batch_id))).where(~F.coalesce(again, F.lit(False))).persist()
         try:
+            touched = rows.groupBy("dt", "hr").agg(F.count("*").alias("n"), F.max("log_ts").alias("m")).collect()
             staged = f"{checkpoint.rstrip('/')}/staging/batch-{batch_id:012d}"
-            FileSystem(spark, staged).delete(staged, True)
-            # Rebalance on the partition values: adaptive execution merges small hours
-            # into one file each and splits a hot hour over several tasks.
-            (rows.select("user_id", "order_amount", "dt", "hr").hint("rebalance", "dt", "hr")
-             .write.partitionBy("dt", "hr").parquet(staged))
+            dealt = one_task_per_file(rows, [(r["dt"], r["hr"], r["n"]) for r in touched], rows_per_file)
+            (dealt.select("user_id", "order_amount", "dt", "hr")
+             .write.mode("overwrite").partitionBy("dt", "hr").parquet(staged))
             move_batch_files(spark, staged, path, batch_id)
-            if after_write is not None:
-                after_write(batch_id)
-            touched = rows.groupBy("dt", "hr").agg(F.max("log_ts").alias("m")).collect()
+            offsets.record(batch, batch_id)
         finally:
             rows.unpersist()
+        return touched
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        state = PC.load_state(spark, checkpoint, before_batch=batch_id)
+        with LANDING[path]:
+            touched = land(batch, batch_id)
+        if after_write is not None:
+            after_write(batch_id)
         times = [r["m"] for r in touched if r["m"] is not None]
         if times:
             top = max(times)
@@ -219,7 +260,7 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 def run_landing(spark: SparkSession, root: str, label: str) -> tuple[str, str, str]:
     run = S.fresh_dir(spark, label)
     table = f"landed_orders_{run.rsplit('-', 1)[-1]}"
-    source = distinct_records(landed_records(spark, stream_path(root, ORDER_TOPIC), stream=True))
+    source = landed_records(spark, stream_path(root, ORDER_TOPIC), stream=True)
     wait(start_hourly_landing(spark, source, table, f"{run}/table", f"{run}/checkpoint",
                               trigger=None))
     return table, f"{run}/table", f"{run}/checkpoint"
@@ -248,26 +289,40 @@ def order_partition_commits(spark: SparkSession, root: str) -> DataFrame:
     return partition_commits(spark, table, path)
 
 
-def backfill_day(spark: SparkSession, table: str, path: str, records: DataFrame, day: str) -> None:
+def _backfilled(spark: SparkSession, checkpoint: str, batch_id: int) -> list[str]:
+    """Days whose backfill already holds the rows of ``batch_id``, which then only a repeated batch can be."""
+    folder = f"{checkpoint.rstrip('/')}/backfills"
+    fs = FileSystem(spark, folder)
+    return [day for day in fs.list_names(folder) if int(fs.read_text(f"{folder}/{day}")) >= batch_id]
+
+
+def backfill_day(spark: SparkSession, table: str, path: str, checkpoint: str, records: DataFrame, day: str) -> None:
     """Rebuild one day's partitions of the landed table from topic records, in batch.
 
-    Only that day's partitions are replaced; the day's partitions are registered
-    again and get their success markers.
+    Only that day's partitions are replaced; its hours are registered again and get their success markers.
+    The landing job may be behind the topic and may run meanwhile in the same application: its next batch
+    waits, and only records that it has landed are rebuilt, so that it still lands the others, once.
     """
-    rows = landing_rows(records).where(F.col("dt") == day)
-    view = f"_backfill_{abs(hash((table, day))) % 10**8}"
-    rows.select("user_id", "order_amount", "hr").createOrReplaceTempView(view)
-    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dt='{day}', hr) "
-              f"SELECT user_id, order_amount, hr FROM {view}")
-    spark.catalog.dropTempView(view)
-    hours = [r["hr"] for r in spark.read.schema(LANDED_SCHEMA).parquet(path)
-             .where(F.col("dt") == day).select("hr").distinct().collect() if r["hr"] is not None]
-    PC.commit_partitions(spark, table, path, [(day, hr) for hr in hours])
+    with LANDING[path]:
+        offsets = landed_offsets(spark, checkpoint)
+        last = offsets.latest()
+        rows = landing_rows(spread(offsets.seen(records, last + 1))).where(F.col("dt") == day).persist()
+        try:
+            sizes = [(r["dt"], r["hr"], r["count"]) for r in rows.groupBy("dt", "hr").count().collect()]
+            view = f"_backfill_{abs(hash((table, day))) % 10**8}"
+            one_task_per_file(rows, sizes).select("user_id", "order_amount", "hr").createOrReplaceTempView(view)
+            FileSystem(spark, checkpoint).write_text(f"{checkpoint.rstrip('/')}/backfills/{day}", str(last))
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dt='{day}', hr) "
+                      f"SELECT user_id, order_amount, hr FROM {view}")
+            spark.catalog.dropTempView(view)
+        finally:
+            rows.unpersist()
+        PC.commit_partitions(spark, table, path, [(day, hr) for _, hr, _ in sizes])
 
 
 def order_partition_backfill(spark: SparkSession, root: str, day: str = "2026-03-03") -> DataFrame:
-    table, path, _ = run_landing(spark, root, "order-partition-backfill")
+    table, path, checkpoint = run_landing(spark, root, "order-partition-backfill")
     records = landed_records(spark, table_path(root, ORDER_TOPIC))
-    backfill_day(spark, table, path, records, day)
-    backfill_day(spark, table, path, records, day)
+    backfill_day(spark, table, path, checkpoint, records, day)
+    backfill_day(spark, table, path, checkpoint, records, day)
     return read_landed(spark, path)

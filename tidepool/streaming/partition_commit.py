@@ -19,7 +19,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from ..sinks.files import FileSystem
+from ..sinks.files import FileSystem, each
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 TIME_FORMAT = "%Y-%m-%d %H:%M:%S.%f"
@@ -127,14 +127,7 @@ def commit_partitions(spark: SparkSession, table: str, table_path: str,
     specs = " ".join(f"PARTITION (dt={_sql_text(dt)}, hr={_sql_text(hr)})" for dt, hr in partitions)
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
     fs = FileSystem(spark, table_path)
-    for dt, hr in partitions:
-        fs.touch(f"{partition_folder(table_path, dt, hr)}/_SUCCESS")
-
-
-def commit_partition(spark: SparkSession, table: str, table_path: str,
-                     dt: str, hr: str) -> None:
-    """Register one partition in the catalog, then write its success marker."""
-    commit_partitions(spark, table, table_path, [(dt, hr)])
+    each(lambda partition: fs.touch(f"{partition_folder(table_path, *partition)}/_SUCCESS"), partitions)
 
 
 def is_committed(spark: SparkSession, table: str, table_path: str, dt: str | None,
