@@ -74,3 +74,14 @@ def test_behavior_lines_and_rejects(spark):
         ("behavior", 4): "not_an_integer", ("behavior", 5): "not_an_integer",
         ("behavior", 7): "not_an_integer", ("behavior", 8): "not_an_integer",
     }
+
+
+def test_numbers_keep_their_text_and_the_last_of_repeated_fields_counts(spark):
+    payloads = [('{"user_id":12.50}', "12.50"), ('{"user_id" : 1e3 ,"order_amount":2}', "1e3"), ('{"user_id":-0.0}', "-0.0"),
+                ('{"user_id":123456789012345678901234567890123456789012}', "123456789012345678901234567890123456789012"),
+                ('{"user_id":"a","user_id":"b"}', "b"), ('{"user_id":1.0,"user_id":7.10}', "7.10"), ('{"user_id":7.0,"user_id":null}', None),
+                ('{"items":[{"user_id":5.0}],"x":{"user_id":6.0},"note":"\\"user_id\\":8.0, {[","user_id":3.30}', "3.30"),
+                ('{"user\\u005fid":4.40}', "4.40"), ('{"user_id":true}', "true"), ('{"user_id":" 12.0"}', " 12.0"), ('{"user_id":[1]}', None)]
+    records = spark.createDataFrame([(None, bytearray(p.encode()), "orders", 0, i, None, 0) for i, (p, _) in enumerate(payloads)], TOPIC_RECORD)
+    got = {r.offset: r.user_id for r in accepted_orders(records).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(payloads)}

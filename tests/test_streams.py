@@ -139,3 +139,16 @@ def test_line_metrics_in_progress_and_totals(spark, scratch):
     assert [tuple(r) for r in M.totals(spark, f"{scratch}/m").collect()] == [(5, 10)]
     ups = sorted(r["value"] for r in spark.read.schema("value string").parquet(f"{scratch}/up").collect())
     assert ups == ["", "A", "B", "SS", "X"]
+
+
+def test_left_join_reads_only_the_buckets_of_its_users(spark, scratch):
+    rows = spark.range(1000).selectExpr("id AS seq", "id AS user_id", "CAST(id AS string) AS user_name")
+    kept = L.BucketedRows(spark, f"{scratch}/users", "seq bigint, user_id bigint, user_name string", 16)
+    kept.write(rows, 0)
+    kept.write(rows, 0)  # a repeated batch
+    kept.write(rows.where("user_id < 10"), 1)
+    again = L.BucketedRows(spark, f"{scratch}/users", kept.schema, 99)
+    found = again.earlier(rows.where("user_id = 7"), 2)
+    assert again.buckets == 16 and len({f.split("bucket=")[1].split("/")[0] for f in found.inputFiles()}) == 1
+    assert found.where("user_id = 7").count() == 2 and 20 < found.count() < 200
+    assert again.earlier(rows.where("user_id = 7"), 1).where("user_id = 7").count() == 1

@@ -4,12 +4,14 @@ A payload is accepted when it is UTF-8 text holding one JSON object; anything
 else (NULL, empty, invalid UTF-8, invalid JSON, arrays and scalars) is rejected.
 Inside an accepted object a missing, null or badly typed field gives NULL:
 
-* ``user_id``: a JSON string as is, a number or boolean as its JSON text.
+* ``user_id``: a JSON string as is, a number or boolean as its JSON text, so ``12.50`` stays ``12.50``.
 * ``order_amount``: a JSON number, or a string holding a decimal number.
 * ``log_ts``: a string ``yyyy-MM-dd HH:mm:ss`` with a space or ``T`` between date
   and time and an optional fraction of up to nine digits, truncated to
   milliseconds; zone suffixes, invalid dates and numbers give NULL.
 
+Of a field that occurs twice the last value counts.
+
 Everything is built from Spark SQL expressions (variant parsing), so decoding
 runs inside whole-stage code generation with no Python worker.
 """
@@ -40,11 +42,37 @@ def payload_object(value: Column, fields: str = ORDER_STRUCT) -> Column:
     return F.when(F.try_variant_get(pair, "$[1]", "string") == digest, F.try_variant_get(pair, "$[0]", fields))
 
 
-def variant_text(v: Column) -> Column:
-    """A JSON string as is, a number or boolean as its text; objects, arrays, null: NULL."""
+# Strings, brackets, colons, commas, and what lies between them.
+TOKEN = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\]:,]|[^\s{}\[\]:,"]+)'
+
+
+def top_level_token(text: Column, field: str) -> Column:
+    """The value of a top-level field exactly as the JSON object writes it, for values of a single token.
+
+    The tokens are folded from left to right, with the depth of brackets and the last field name.
+    """
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("last"), F.lit("").alias("name"),
+                     F.lit(None).cast("string").alias("found"))
+
+    def step(done: Column, token: Column) -> Column:
+        top = done["depth"] == 1
+        name = done["name"]
+        # Letters of a name may be escaped.
+        named = F.when(name.contains("\\"), F.try_variant_get(F.try_parse_json(name), "$", "string") == field).otherwise(
+            name == f'"{field}"')
+        change = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        return F.struct((done["depth"] + change).alias("depth"), token.alias("last"),
+                        F.when(top & (token == ":"), done["last"]).otherwise(name).alias("name"),
+                        F.when(top & (done["last"] == ":") & named, token).otherwise(done["found"]).alias("found"))
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(1)), start, step, lambda done: done["found"])
+
+
+def variant_text(v: Column, text: Column, field: str) -> Column:
+    """A JSON string as is, a number or boolean as ``text`` writes it; objects, arrays, null: NULL."""
     kind = F.schema_of_variant(v)
-    return F.when(~(kind.startswith("OBJECT") | kind.startswith("ARRAY")),
-                  F.try_variant_get(v, "$", "string"))
+    return (F.when(kind.rlike(NUMERIC_VARIANT), top_level_token(text, field))
+            .when(~(kind.startswith("OBJECT") | kind.startswith("ARRAY")), F.try_variant_get(v, "$", "string")))
 
 
 def variant_decimal_number(v: Column) -> Column:
@@ -76,12 +104,15 @@ def decode_orders(records: DataFrame, channel: bool = False) -> DataFrame:
     The payload is parsed once per record, in a projection; callers keep or drop
     records with a generator over ``order`` (zero or one row per record), which the
     optimizer cannot move below the parse. ``channel`` adds the sales channel to the fields.
+    The session is set to accept JSON objects that name a field twice.
     """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col("value").cast("string")
     parsed = records.select("topic", "partition", "offset", "value",
                             payload_object(F.col("value")).alias("_o"))
-    extra = [variant_text(F.col("_o.channel")).alias("channel")] if channel else []
+    extra = [variant_text(F.col("_o.channel"), text, "channel").alias("channel")] if channel else []
     order = F.when(F.col("_o").isNotNull(), F.struct(
-        variant_text(F.col("_o.user_id")).alias("user_id"),
+        variant_text(F.col("_o.user_id"), text, "user_id").alias("user_id"),
         variant_decimal_number(F.col("_o.order_amount")).alias("order_amount"),
         variant_timestamp_ms(F.col("_o.log_ts")).alias("log_ts"), *extra))
     return parsed.select("topic", "partition", "offset", "value", order.alias("order"))

@@ -7,7 +7,7 @@ Lines arrive as ``(seq, line)`` with a rising arrival number ``seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session as S
@@ -78,31 +78,61 @@ PAIR = ("user_seq bigint, user_id bigint, user_name string, behavior_seq bigint,
         "item_id bigint, behavior string, sign int")
 
 
-def left_join_batch_handler(spark: SparkSession, state: str, out: str, mode: str = "drop"):
+JOIN_BUCKETS = 64
+
+
+class BucketedRows:
+    """Rows of earlier batches, stored by a hash of ``user_id``, so that a batch reads only its users' buckets.
+
+    The number of buckets is fixed when the first batch is written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.fs = FileSystem(spark, path)
+        kept = f"{path}/_buckets"
+        if not self.fs.exists(kept):
+            self.fs.write_text(kept, str(buckets))
+        self.buckets = int(self.fs.read_text(kept))
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
+
+    def earlier(self, users: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of batches before ``batch_id`` in the buckets that ``users`` fall into."""
+        wanted = {f"bucket={r[0]}" for r in users.select(self.bucket()).distinct().collect()}
+        paths = [f"{self.path}/{name}" for name in self.fs.list_names(self.path) if name in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return (self.spark.read.schema(f"{self.schema}, bucket int, batch int").option("basePath", self.path).parquet(*paths)
+                .where(F.col("batch") < batch_id).drop("bucket", "batch"))
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch; a repeated batch replaces its own."""
+        (rows.withColumn("bucket", self.bucket()).withColumn("batch", F.lit(batch_id)).hint("rebalance", "bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(self.path))
+
+
+def left_join_batch_handler(spark: SparkSession, state: str, out: str, mode: str = "drop", buckets: int = JOIN_BUCKETS):
     """Per-batch work of the unbounded left join, emitting signed change rows.
 
-    Valid lines are appended to per-batch state folders. New users are joined with
-    all behaviors so far and new behaviors with all earlier users. A user line with
-    no behavior yet gives a NULL-padded row (+1), withdrawn (-1) in the batch where
+    Valid lines are kept in buckets of users. New users are joined with
+    all behaviors so far and new behaviors with all earlier users; only the buckets of the batch's
+    users are read. A user line with no behavior yet gives a NULL-padded row (+1), withdrawn (-1) in the batch where
     the user's first behavior arrives. Each batch's changes and state replace those
     of an earlier attempt of the batch.
     """
     state = state.rstrip("/")
-
-    def earlier(kind: str, schema: str, batch_id: int) -> DataFrame:
-        path = f"{state}/{kind}"
-        if not FileSystem(spark, path).exists(path):
-            return spark.createDataFrame([], schema)
-        return (spark.read.schema(f"{schema}, batch int").parquet(path)
-                .where(F.col("batch") < batch_id).drop("batch"))
+    kept_users = BucketedRows(spark, f"{state}/users", "seq bigint, user_id bigint, user_name string", buckets)
+    kept_behaviors = BucketedRows(spark, f"{state}/behaviors", "seq bigint, user_id bigint, item_id bigint, behavior string", buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         users, behaviors = _split(batch, mode)
         users = users.persist()
         behaviors = behaviors.persist()
-        old_u = earlier("users", "seq bigint, user_id bigint, user_name string", batch_id)
-        old_b = earlier("behaviors", "seq bigint, user_id bigint, item_id bigint, behavior string",
-                        batch_id)
+        both = users.select("user_id").union(behaviors.select("user_id"))
+        old_u = kept_users.earlier(behaviors, batch_id)
+        old_b = kept_behaviors.earlier(both, batch_id)
         all_b = old_b.unionByName(behaviors)
         # New user lines against every behavior so far: matched pairs and padded rows.
         new_users = L.user_behavior_left_join(users, all_b)
@@ -120,8 +150,8 @@ def left_join_batch_handler(spark: SparkSession, state: str, out: str, mode: str
                    .unionByName(later.withColumn("sign", F.lit(1)))
                    .unionByName(withdrawn.withColumn("sign", F.lit(-1))))
         changes.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}")
-        users.write.mode("overwrite").parquet(f"{state}/users/batch={batch_id}")
-        behaviors.write.mode("overwrite").parquet(f"{state}/behaviors/batch={batch_id}")
+        kept_users.write(users, batch_id)
+        kept_behaviors.write(behaviors, batch_id)
         users.unpersist()
         behaviors.unpersist()
 
