@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from .shared import first_of_groups, saved
 
 PIECE = re.compile(rb"[^.,;:!?\x0a-\x0d]+")
-WORDS = 1 << 21  # words whose suffixes a task adds up before it hands them on
-BUDGET = 500_000  # suffixes of a group, which its task holds in memory
+WORDS = 1 << 18  # words whose suffixes a task adds up before it hands them on
+BUDGET = 250_000  # suffixes of a group, which its task holds in memory
 
 
 class _Suffixes:

@@ -20,6 +20,7 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from .shared import WordPool, byte_slices, ranges, saved
 
@@ -27,8 +28,8 @@ SPACE = "▁"
 # No token of either side reaches across a single space between other characters.
 _BOUNDARY = regex.compile(rf"(?<=[^\s{SPACE}]) (?=[^\s{SPACE}])")
 LANE = 256  # tokens after which a long document takes another place in the state array
-TOKENS = 1 << 19  # tokens of one side that are merged together
-PAIRS = 1 << 22  # pairs that a task collects before it adds them up
+TOKENS = 1 << 16  # tokens of one side that are merged together
+PAIRS = 1 << 19  # pairs that a task collects before it adds them up
 FREQUENT = 1 << 21  # pairs whose counts every task receives; 17 bytes each
 
 
@@ -49,7 +50,7 @@ class Side:
     def __init__(self, surfaces: list[bytes], encode):
         self.surfaces, self.encode = surfaces, encode
         self.sizes = np.array([len(s) for s in surfaces], np.int64)
-        self.pool = WordPool(self._new, limit=300_000)
+        self.pool = WordPool(self._new, limit=100_000)
 
     def _new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [ids if b"".join(map(self.surfaces.__getitem__, ids)) == f" {word}".encode() else [-1]
@@ -135,58 +136,66 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.nda
             yield part, [x for c in columns for x in (c.flatten().to_numpy(), np.diff(c.offsets.to_numpy()).astype(np.int64))]
 
 
-def _encode(vocabulary: str, model: bytes):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = byte_side(vocabulary), piece_side(model)
-        for batch in batches:
-            for part in byte_slices(batch, "text"):
-                split = [_BOUNDARY.split(t) if t else [] for t in part.column("text").to_pylist()]
-                owner = np.repeat(np.arange(len(split)), [len(one) for one in split])
-                words = [word for one in split for word in one]
-                found = [side.ids(words) for side in sides]
-                # A document with a word that either side does not keep has no tokens.
-                broken = np.zeros(len(split), bool)
-                for ids, counts in found:
-                    broken[np.repeat(owner, counts)[ids < 0]] = True
-                columns = []
-                for ids, counts in found:
-                    whose = np.repeat(owner, counts)
-                    number = np.bincount(whose[~broken[whose]], minlength=len(split))
-                    offsets = pa.array(np.concatenate([[0], np.cumsum(number)]), pa.int32())
-                    columns.append(pa.ListArray.from_arrays(offsets, pa.array(ids[~broken[whose]], pa.int32())))
-                yield pa.record_batch([part.column("doc_id"), *columns], ["doc_id", "a_ids", "b_ids"])
-    return encode
-
-
 def _sum_pairs(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct codes and the sums of their counts."""
     distinct, back = np.unique(np.concatenate(codes), return_inverse=True)
     return distinct, np.bincount(back, np.concatenate(counts), len(distinct)).astype(np.int64)
 
 
-def _count(size_a: np.ndarray, size_b: np.ndarray):
-    """Linked id pairs with their number of links, added up within the task."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _codes(a: np.ndarray, b: np.ndarray, merged: Merged) -> np.ndarray:
+    """The linked ids of both sides in one number each."""
+    return a[merged.a].astype(np.int64) << 32 | b[merged.b]
+
+
+class _Encoded:
+    """Token ids of either side for a slice of texts, with their number in each text."""
+
+    def __init__(self, sides: tuple[Side, Side], texts: list[str | None]):
+        split = [_BOUNDARY.split(t) if t else [] for t in texts]
+        owner = np.repeat(np.arange(len(split)), [len(one) for one in split])
+        words = [word for one in split for word in one]
+        found = [(ids, np.repeat(owner, counts)) for ids, counts in (side.ids(words) for side in sides)]
+        # A document with a word that either side does not keep has no tokens.
+        broken = np.zeros(len(split), bool)
+        for ids, whose in found:
+            broken[whose[ids < 0]] = True
+        self.ids = [ids[~broken[whose]] for ids, whose in found]
+        self.counts = [np.bincount(whose[~broken[whose]], minlength=len(split)) for _, whose in found]
+
+    def columns(self) -> list[pa.Array]:
+        return [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids, pa.int32()))
+                for ids, counts in zip(self.ids, self.counts)]
+
+
+def _encode(vocabulary: str, model: bytes, kind: pa.DataType):
+    """Encoded documents, and between them rows with the links that the task has counted per pair of ids."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = byte_side(vocabulary), piece_side(model)
+        names = ["doc_id", "a_ids", "b_ids", "pair", "n"]
+        ids, number = pa.list_(pa.int32()), pa.int64()
         codes, counts = [], []
 
-        def batch_of(found) -> pa.RecordBatch:
-            return pa.record_batch([pa.array(found[0]), pa.array(found[1])], ["pair", "n"])
+        def counted(found: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+            size = len(found[0])
+            return pa.record_batch([pa.nulls(size, kind), pa.nulls(size, ids), pa.nulls(size, ids), *map(pa.array, found)], names)
 
         for batch in batches:
-            for _, (a, count_a, b, _) in _slices(batch):
-                merged = merge(size_a[a], size_b[b], count_a)
-                pairs, number = np.unique(a[merged.a].astype(np.int64) << 32 | b[merged.b], return_counts=True)
-                codes.append(pairs)
-                counts.append(number)
+            for part in byte_slices(batch, "text", 1 << 18):
+                texts = _Encoded(sides, part.column("text").to_pylist())
+                a, b = texts.ids
+                merged = merge(sides[0].sizes[a], sides[1].sizes[b], texts.counts[0])
+                for values, into in zip(np.unique(_codes(a, b, merged), return_counts=True), (codes, counts)):
+                    into.append(values)
+                yield pa.record_batch([part.column("doc_id"), *texts.columns(), pa.nulls(len(part), number), pa.nulls(len(part), number)], names)
                 if sum(map(len, codes)) > PAIRS:
                     found = _sum_pairs(codes, counts)
                     codes, counts = [found[0]], [found[1]]
                     if len(found[0]) > PAIRS // 2:
-                        yield batch_of(found)
+                        yield counted(found)
                         codes, counts = [], []
         if codes:
-            yield batch_of(_sum_pairs(codes, counts))
-    return count
+            yield counted(_sum_pairs(codes, counts))
+    return encode
 
 
 def _digits(limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -227,7 +236,7 @@ def _measure(size_a: np.ndarray, size_b: np.ndarray, pairs: np.ndarray, counts:
                 size = len(count_a)
                 owner = np.repeat(np.arange(size), count_a)
                 whose = owner[merged.a]
-                code = a[merged.a].astype(np.int64) << 32 | b[merged.b]
+                code = _codes(a, b, merged)
                 at = np.minimum(np.searchsorted(pairs, code), len(pairs) - 1) if len(pairs) else np.zeros(len(code), np.int64)
                 known = pairs[at] == code if len(pairs) else np.zeros(len(code), bool)
                 count_sum = np.zeros(size, np.int64)
@@ -246,14 +255,13 @@ def _measure(size_a: np.ndarray, size_b: np.ndarray, pairs: np.ndarray, counts:
     return measure
 
 
-def pair_counts(encoded: DataFrame, size_a: np.ndarray, size_b: np.ndarray) -> DataFrame:
-    """``pair, n, best`` of every linked pair of ids.
+def pair_counts(counted: DataFrame) -> DataFrame:
+    """``pair, n, best`` of every linked pair of ids, from the counts of all tasks.
 
     ``pair`` is ``a << 32 | b``, ``n`` its number of links and ``best`` whether no other pair with
     the same ``b`` has more. A ``b`` has at most as many pairs as the first side has ids.
     """
-    counts = (encoded.select("a_ids", "b_ids").mapInArrow(_count(size_a, size_b), "pair long, n long")
-              .groupBy("pair").agg(F.sum("n").alias("n")))
+    counts = counted.groupBy("pair").agg(F.sum("n").alias("n"))
     same = Window.partitionBy(F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)))
     return counts.select("pair", "n", (F.col("n") == F.max("n").over(same)).alias("best"))
 
@@ -282,14 +290,16 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: bytes, frequent: int =
     and no links. Repeated rows and rows without ``doc_id`` count each. An empty table gives
     an empty result; other columns are ignored.
 
-    Texts are encoded once and their ids stored. The counts of the ``frequent`` most linked pairs
+    Texts are encoded once and their ids stored, with the counts of their links. The counts of the ``frequent`` most linked pairs
     are sent to all tasks; links of other pairs meet their counts in a join.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     size_a, size_b = byte_side(vocabulary).sizes, piece_side(model).sizes
-    encoded = saved(docs.select("doc_id", "text").mapInArrow(
-        _encode(vocabulary, model), f"doc_id {kind}, a_ids array<int>, b_ids array<int>"), "encoded-documents")
-    counts = saved(pair_counts(encoded, size_a, size_b), "pair-counts")
+    stored = saved(docs.select("doc_id", "text").mapInArrow(
+        _encode(vocabulary, model, to_arrow_type(docs.schema["doc_id"].dataType)),
+        f"doc_id {kind}, a_ids array<int>, b_ids array<int>, pair long, n long"), "encoded-documents")
+    encoded = stored.where("pair IS NULL").select("doc_id", "a_ids", "b_ids")
+    counts = saved(pair_counts(stored.where("pair IS NOT NULL").select("pair", "n")), "pair-counts")
     least = _least_frequent(counts, frequent)
     known = counts.where(F.col("n") >= least).toPandas().sort_values("pair")
     measures = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
