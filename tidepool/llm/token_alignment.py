@@ -10,13 +10,14 @@ finished documents leave the array. Long documents take several places in it.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ from .shared import WordPool, byte_slices, ranges, saved
 
 SPACE = "▁"
 # No token of either side reaches across a single space between other characters.
-_BOUNDARY = regex.compile(rf"(?<=[^\s{SPACE}]) (?=[^\s{SPACE}])")
+_BOUNDARY = re.compile(rf"(?<=[^\s{SPACE}]) (?=[^\s{SPACE}])")
+_OTHER_SPACES = re.compile(rf"\s\s|{SPACE}")
 LANE = 256  # tokens after which a long document takes another place in the state array
 TOKENS = 1 << 16  # tokens of one side that are merged together
 PAIRS = 1 << 19  # pairs that a task collects before it adds them up
@@ -40,29 +42,62 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Side:
-    """One tokenizer: the bytes of its tokens, and the ids of words, each encoded once.
+def words_of(text: str | None) -> list[str]:
+    """Parts of a text that either side encodes apart from each other, less the space before each."""
+    if not text:
+        return []
+    if _OTHER_SPACES.search(text) or text[0].isspace() or text[-1].isspace():
+        return _BOUNDARY.split(text)
+    return text.split(" ")
 
-    A word stands for a space and the word. A word whose tokens do not hold exactly these
-    bytes gets the single id -1.
-    """
+
+class Side:
+    """One tokenizer: the bytes of its tokens, and a function that encodes words with a space before each."""
 
     def __init__(self, surfaces: list[bytes], encode):
         self.surfaces, self.encode = surfaces, encode
         self.sizes = np.array([len(s) for s in surfaces], np.int64)
-        self.pool = WordPool(self._new, limit=100_000)
-
-    def _new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [ids if b"".join(map(self.surfaces.__getitem__, ids)) == f" {word}".encode() else [-1]
-                 for word, ids in zip(words, self.encode(words))]
-        counts = np.array([len(ids) for ids in found], np.int64)
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(counts.sum())), counts
 
     def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words, and the number of ids of each."""
+        """Ids of all words, and the number of ids of each.
+
+        A word whose tokens do not hold exactly its bytes gets the single id -1.
+        """
+        found = self.encode(words)
+        text = lambda ids: b"".join(map(self.surfaces.__getitem__, ids))
+        if text(chain.from_iterable(found)) != "".join(f" {word}" for word in words).encode():
+            found = [ids if text(ids) == f" {word}".encode() else [-1] for word, ids in zip(words, found)]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.array(list(chain.from_iterable(found)), np.int32), counts
+
+
+class BothSides:
+    """Ids of words on both sides. Each word is encoded once and kept as its number of ids on side A and all ids."""
+
+    def __init__(self, a: Side, b: Side):
+        self.a, self.b = a, b
+        self.pool = WordPool(self._new, limit=250_000)
+
+    def _new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        (a, count_a), (b, count_b) = self.a.ids(words), self.b.ids(words)
+        sizes = 1 + count_a + count_b
+        starts = np.cumsum(sizes) - sizes
+        rows = np.empty(int(sizes.sum()), np.int32)
+        rows[starts] = count_a
+        rows[ranges(starts + 1, count_a)] = a
+        rows[ranges(starts + 1 + count_a, count_b)] = b
+        return rows, sizes
+
+    def ids(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For either side, the ids of all words and the number of ids of each."""
         at = self.pool.find(words)
-        lengths = self.pool.lengths[at]
-        return self.pool.rows[ranges(self.pool.starts[at], lengths)], lengths
+        if not len(at):
+            return [(np.zeros(0, np.int32), np.zeros(0, np.int64))] * 2
+        starts = self.pool.starts[at]
+        count_a = self.pool.rows[starts].astype(np.int64)
+        count_b = self.pool.lengths[at] - 1 - count_a
+        return [(self.pool.rows[ranges(starts + 1, count_a)], count_a),
+                (self.pool.rows[ranges(starts + 1 + count_a, count_b)], count_b)]
 
 
 @lru_cache(maxsize=2)
@@ -88,6 +123,12 @@ def piece_side(model: bytes) -> Side:
     return Side(surfaces, lambda words: processor.encode(words, num_threads=1))
 
 
+@lru_cache(maxsize=1)
+def both_sides(vocabulary: str, model: bytes) -> BothSides:
+    """Both tokenizers, built once per worker."""
+    return BothSides(byte_side(vocabulary), piece_side(model))
+
+
 class Merged(NamedTuple):
     """Links and cuts of several documents: places of linked tokens, and whether a group ends with a token."""
 
@@ -150,11 +191,11 @@ def _codes(a: np.ndarray, b: np.ndarray, merged: Merged) -> np.ndarray:
 class _Encoded:
     """Token ids of either side for a slice of texts, with their number in each text."""
 
-    def __init__(self, sides: tuple[Side, Side], texts: list[str | None]):
-        split = [_BOUNDARY.split(t) if t else [] for t in texts]
+    def __init__(self, sides: BothSides, texts: list[str | None]):
+        split = [words_of(t) for t in texts]
         owner = np.repeat(np.arange(len(split)), [len(one) for one in split])
         words = [word for one in split for word in one]
-        found = [(ids, np.repeat(owner, counts)) for ids, counts in (side.ids(words) for side in sides)]
+        found = [(ids, np.repeat(owner, counts)) for ids, counts in sides.ids(words)]
         # A document with a word that either side does not keep has no tokens.
         broken = np.zeros(len(split), bool)
         for ids, whose in found:
@@ -170,7 +211,7 @@ class _Encoded:
 def _encode(vocabulary: str, model: bytes, kind: pa.DataType):
     """Encoded documents, and between them rows with the links that the task has counted per pair of ids."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = byte_side(vocabulary), piece_side(model)
+        sides = both_sides(vocabulary, model)
         names = ["doc_id", "a_ids", "b_ids", "pair", "n"]
         ids, number = pa.list_(pa.int32()), pa.int64()
         codes, counts = [], []
@@ -180,10 +221,10 @@ def _encode(vocabulary: str, model: bytes, kind: pa.DataType):
             return pa.record_batch([pa.nulls(size, kind), pa.nulls(size, ids), pa.nulls(size, ids), *map(pa.array, found)], names)
 
         for batch in batches:
-            for part in byte_slices(batch, "text", 1 << 18):
+            for part in byte_slices(batch, "text"):
                 texts = _Encoded(sides, part.column("text").to_pylist())
                 a, b = texts.ids
-                merged = merge(sides[0].sizes[a], sides[1].sizes[b], texts.counts[0])
+                merged = merge(sides.a.sizes[a], sides.b.sizes[b], texts.counts[0])
                 for values, into in zip(np.unique(_codes(a, b, merged), return_counts=True), (codes, counts)):
                     into.append(values)
                 yield pa.record_batch([part.column("doc_id"), *texts.columns(), pa.nulls(len(part), number), pa.nulls(len(part), number)], names)
