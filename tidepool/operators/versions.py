@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..sources.changefeed import event_key
+from .ranking import number_within_groups
 
 # Feed positions per block when scanning the whole feed in order.
 SCAN_BLOCK = 1 << 20
@@ -53,3 +54,36 @@ def commit_lag(events: DataFrame, block_positions: int = SCAN_BLOCK) -> DataFram
             .groupBy("hour").agg(F.count(F.lit(1)).alias("events"),
                                  F.count_if(F.col("lag") > 0).alias("late_events"),
                                  F.max("lag").alias("max_lag_ms")))
+
+
+def status_stays(versions: DataFrame, key: str) -> DataFrame:
+    """``status, ms`` of every stay: the time a row spends in one status without a break.
+
+    Successive versions with the same status belong to one stay if the later one starts when the
+    earlier one ends, whatever else changes. ``ms`` is NULL for a stay that has not ended.
+    """
+    order = Window.partitionBy(key).orderBy("version")
+    same = F.col("status").eqNullSafe(F.lag("status").over(order)) & (F.col("valid_from") == F.lag("valid_to").over(order))
+    marked = versions.withColumn("_start", F.when(same, 0).otherwise(1))
+    stays = (marked.withColumn("_stay", F.sum("_start").over(order)).groupBy(key, "_stay", "status")
+             .agg(F.min("valid_from").alias("since"), F.max_by(F.struct("valid_to"), "version").alias("last")))
+    seconds = F.expr("CAST(CAST(last.valid_to - since AS INTERVAL SECOND) AS DECIMAL(18, 6))")
+    return stays.select("status", (seconds * 1000).cast("long").alias("ms"))
+
+
+def status_durations(versions: DataFrame, key: str) -> DataFrame:
+    """Per status: ended and open stays, and the mean, median and longest duration of those that ended.
+
+    The median is read from numbered durations, so no task holds all stays of a status.
+    """
+    stays = materialize(status_stays(versions, key))
+    totals = stays.groupBy("status").agg(
+        F.count("ms").alias("ended"), F.sum(F.when(F.col("ms").isNull(), 1).otherwise(0)).alias("still_open"),
+        F.avg("ms").alias("avg_ms"), F.max("ms").alias("max_ms"))
+    numbered = number_within_groups(stays.where("ms IS NOT NULL"), ["status"], [F.col("ms").asc()])
+    sizes = totals.select(F.col("status").alias("_status"), "ended")
+    middle = (numbered.join(sizes, F.col("status").eqNullSafe(F.col("_status")))
+              .where("rn IN (FLOOR((ended + 1) / 2), CEIL((ended + 1) / 2))")
+              .groupBy("_status").agg(F.avg("ms").alias("median_ms")))
+    return (totals.join(middle, F.col("status").eqNullSafe(F.col("_status")), "left")
+            .select("status", "ended", "still_open", "avg_ms", "median_ms", "max_ms"))
