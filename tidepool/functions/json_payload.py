@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .variants import NUMERIC_VARIANT
+from .variants import NUMERIC_VARIANT, accept_repeated_names
 
 # Field names of the order payload and the variant struct they are read into.
 ORDER_STRUCT = "struct<user_id:variant,order_amount:variant,log_ts:variant,channel:variant>"
@@ -104,9 +104,8 @@ def decode_orders(records: DataFrame, channel: bool = False) -> DataFrame:
     The payload is parsed once per record, in a projection; callers keep or drop
     records with a generator over ``order`` (zero or one row per record), which the
     optimizer cannot move below the parse. ``channel`` adds the sales channel to the fields.
-    The session is set to accept JSON objects that name a field twice.
     """
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    accept_repeated_names(records.sparkSession)
     text = F.col("value").cast("string")
     parsed = records.select("topic", "partition", "offset", "value",
                             payload_object(F.col("value")).alias("_o"))

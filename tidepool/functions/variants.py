@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NUMERIC_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)\z"
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let the session parse JSON objects that name a field twice; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_field(document: Column, path: str, data_type: T.DataType) -> Column:
     """The value at ``path`` if its JSON type fits ``data_type``, else NULL.
 
