@@ -203,18 +203,19 @@ def item_view_buy_counts(spark: SparkSession, root: str, sql: str = ITEM_VIEW_BU
 # ---------------------------------------------------------------- latest behavior topic
 
 def read_keyed_topic(spark: SparkSession, topic_path: str) -> DataFrame:
-    records = spark.read.schema(TOPIC_RECORD).parquet(f"{topic_path.rstrip('/')}/*")
-    return K.upsert_topic_table(records, PROFILE_KEY, USER_BEHAVIOR, "user_id")
+    return K.upsert_topic_table(K.read_record_files(spark, topic_path), PROFILE_KEY, USER_BEHAVIOR, "user_id")
 
 
 def start_latest_behavior_topic(spark: SparkSession, source: DataFrame, topic_path: str,
                                 checkpoint: str, topic: str = "user_behavior",
                                 partitions: int = TOPIC_PARTITIONS, mode: str = "drop",
-                                kafka: dict | None = None, trigger: str | None = None):
+                                kafka: dict | None = None, trigger: str | None = None,
+                                compact_every: int = 100):
     """The latest-behavior job: tagged line streams in, keyed upsert topic out.
 
     Per-user state lives in the stream's state store; each batch writes one record
     per changed user, keyed by JSON ``{user_id}`` and routed to one partition per key.
+    Record files get a snapshot after every ``compact_every`` batches, so that reads don't scan all of them.
     """
     parsed_users = D.parse_user_lines(
         source.where(F.col("kind") == "user").select("seq", "line"), mode)
@@ -230,6 +231,8 @@ def start_latest_behavior_topic(spark: SparkSession, source: DataFrame, topic_pa
         else:
             K.write_record_files(K.numbered_records(out, topic, partitions, batch_id),
                                  topic_path, batch_id)
+            if (batch_id + 1) % compact_every == 0:
+                K.compact_record_files(spark, topic_path, PROFILE_KEY)
 
     return start_foreach_batch(records, write, checkpoint, trigger=trigger, output_mode="update")
 

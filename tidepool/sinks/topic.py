@@ -2,14 +2,18 @@
 
 Records can go to a Kafka topic through Spark's Kafka writer, or to record files
 with the topic-record columns, which ``upsert_topic_table`` reads back the same
-way as a topic.
+way as a topic. Record files can be compacted: a snapshot holds the last record of every key up to a
+batch, and reads start there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..tables import TOPIC_RECORD
+from .files import FileSystem
+
 
 def key_partition(key: Column, partitions: int) -> Column:
     """Topic partition of a key: a hash of the key bytes, so a key always lands in one."""
@@ -50,6 +54,50 @@ def write_record_files(records: DataFrame, path: str, batch_id: int) -> None:
     records.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch-{batch_id:012d}")
 
 
+def _stored(fs: FileSystem, path: str, kind: str) -> dict[int, str]:
+    """Complete folders ``<kind>-<batch>`` below ``path``, by batch."""
+    names = [name for name in fs.list_names(path) if name.startswith(f"{kind}-")]
+    return {int(name[len(kind) + 1:]): f"{path}/{name}" for name in sorted(names) if fs.exists(f"{path}/{name}/_SUCCESS")}
+
+
+def _read_up_to(spark: SparkSession, path: str, last: int | None = None) -> DataFrame:
+    """The latest snapshot and the batches after it, up to batch ``last``."""
+    path = path.rstrip("/")
+    fs = FileSystem(spark, path)
+    snapshots = [(b, p) for b, p in _stored(fs, f"{path}/snapshots", "upto").items() if last is None or b <= last]
+    start, folders = (snapshots[-1][0], [snapshots[-1][1]]) if snapshots else (-1, [])
+    # Folders of batches that a snapshot covers aren't opened.
+    later = {int(name[6:]): f"{path}/{name}" for name in fs.list_names(path) if name.startswith("batch-")}
+    folders += [p for b, p in sorted(later.items()) if b > start and (last is None or b <= last) and fs.exists(f"{p}/_SUCCESS")]
+    return spark.read.schema(TOPIC_RECORD).parquet(*folders) if folders else spark.createDataFrame([], TOPIC_RECORD)
+
+
+def read_record_files(spark: SparkSession, path: str) -> DataFrame:
+    """Records written by ``write_record_files``, those superseded before the latest snapshot left out."""
+    return _read_up_to(spark, path)
+
+
+def compact_record_files(spark: SparkSession, path: str, key_schema: str) -> int | None:
+    """Store the last record of every key as a snapshot, and return the last batch it covers.
+
+    Deleted keys are left out. The newest batch is too, since a restarted job may write it again. Batches stay as
+    they are, so readers that have begun are not disturbed, and a stop midway leaves the earlier snapshot in use.
+    """
+    path = path.rstrip("/")
+    fs = FileSystem(spark, path)
+    covered = sorted(int(name[6:]) for name in fs.list_names(path) if name.startswith("batch-"))[:-1]
+    if not covered:
+        return None
+    target = f"{path}/snapshots/upto-{covered[-1]:012d}"
+    if not fs.exists(f"{target}/_SUCCESS"):
+        records = _read_up_to(spark, path, covered[-1])
+        last = F.max_by(F.struct(*records.columns), F.struct("offset", "partition")).alias("last")
+        key = F.from_json(F.col("key").cast("string"), key_schema).alias("_key")
+        (records.select("*", key).groupBy("_key").agg(last).where("last.value IS NOT NULL").select("last.*")
+         .write.mode("overwrite").parquet(target))
+    return covered[-1]
+
+
 def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Write records to a Kafka topic; the producer partitions by key."""
     (records.select("key", "value").write.format("kafka")
