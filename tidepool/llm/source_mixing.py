@@ -63,14 +63,16 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     rates = saved(repetition_rates(docs, weights, power, size)
                   .select(F.col("source").alias("_source"), cumulative(F.col("mean_copies")).alias("_chances")), "rates")
     few = rates.limit(MAX_BROADCAST_SOURCES + 1).count() <= MAX_BROADCAST_SOURCES
+    # Carried as one column, so that no name of theirs clashes with the names used here.
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("_row"))
     # With more sources than that, adaptive execution splits the rows of large sources.
-    joined = docs.join(F.broadcast(rates) if few else rates, F.col("source").eqNullSafe(F.col("_source")))
+    joined = rows.join(F.broadcast(rates) if few else rates, F.col("_row.source").eqNullSafe(F.col("_source")))
     drawn = F.col("_drawn")
     copies = F.size(F.filter("_chances", lambda chance: chance <= drawn))
-    mixed = (joined.withColumn("_drawn", uniform(seed, F.col("doc_id"), F.col("text")))
-             .withColumn("_copies", copies).where("_copies > 0")
-             .drop("_source", "_chances", "_drawn", "copy")
-             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies"))
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
+    mixed = (joined.withColumn("_drawn", uniform(seed, F.col("_row.doc_id"), F.col("_row.text")))
+             .select("_row", copies.alias("_copies")).where("_copies > 0")
+             .select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")))
+    place = F.xxhash64(F.lit(seed + 1), "_row.doc_id", "_copy")
+    kept = [F.col(f"_row.`{name}`") for name in docs.columns if name.lower() != "copy"]
     return (mixed.withColumn("_place", place).repartition("_place")
-            .sortWithinPartitions(F.xxhash64("_place")).drop("_place"))
+            .sortWithinPartitions(F.xxhash64("_place")).select(*kept, F.col("_copy").alias("copy")))
