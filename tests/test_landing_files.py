@@ -83,3 +83,64 @@ def test_offsets_are_kept_by_bit(spark, scratch):
     assert {tuple(r) for r in seen.seen(rows, 1).collect()} == want
     assert {tuple(r) for r in seen.unseen(rows, 2).collect()} == {tuple(r) for r in rows.collect()} - want - {("a", 1, 8)}
     assert spark.read.parquet(f"{scratch}/seen").count() <= 10
+
+
+def landed_in_pieces(spark, scratch, name, hours=(1, 2), batches=3, per_batch=20):
+    """Three batches of made-up orders, so that each hour has three files; a last order commits the hours."""
+    for batch in range(batches):
+        rows = [record(batch * per_batch + i, hours[i % len(hours)]) for i in range(per_batch)]
+        rows += [record(1000, 23)] if batch == batches - 1 else []
+        spark.createDataFrame(rows, TOPIC_RECORD).coalesce(1).write.parquet(f"{scratch}/in/file={batch}")
+    land(spark, scratch, name)
+    return list(range(batches * per_batch)) + [1000]
+
+
+def test_compaction_keeps_every_row_and_fills_files(spark, scratch):
+    want = landed_in_pieces(spark, scratch, "compact_rows")
+    args = (spark, "compact_rows", f"{scratch}/table", f"{scratch}/checkpoint")
+    commits = lambda: sorted(map(tuple, O.partition_commits(*args[:3]).collect()))
+    assert files_per_hour(spark, f"{scratch}/table") == {"01": 3, "02": 3, "23": 1}
+    before = commits()
+    assert O.compact_landed(*args, rows_per_file=25) == [("2026-03-03", "01"), ("2026-03-03", "02")]
+    assert files_per_hour(spark, f"{scratch}/table") == {"01": 2, "02": 2, "23": 1}
+    assert users(spark, scratch) == want and commits() == before
+    assert O.compact_landed(*args, rows_per_file=25) == []
+    O.compact_landed(*args)
+    assert files_per_hour(spark, f"{scratch}/table") == {"01": 1, "02": 1, "23": 1}
+    # Late orders of a merged hour land beside the merged file.
+    spark.createDataFrame([record(2000, 1)], TOPIC_RECORD).write.parquet(f"{scratch}/in/file=9")
+    land(spark, scratch, "compact_rows")
+    assert users(spark, scratch) == want + [2000]
+    # The catalog lists committed hours only, so the last order is not in the table yet.
+    assert sorted(int(r.user_id[1:]) for r in spark.table("compact_rows").collect()) == [n for n in want if n != 1000] + [2000]
+
+
+def test_batch_repeated_after_compaction_doubles_no_row(spark, scratch):
+    landed_in_pieces(spark, scratch, "compact_retry")
+    late = spark.createDataFrame([record(2000, 1), record(2001, 5)], TOPIC_RECORD)
+    handle = O.landing_batch_handler(spark, "compact_retry", f"{scratch}/table", f"{scratch}/checkpoint")
+    handle(late, 3)
+    want = users(spark, scratch)
+    O.compact_landed(spark, "compact_retry", f"{scratch}/table", f"{scratch}/checkpoint")
+    handle(late, 3)
+    assert users(spark, scratch) == want
+
+
+def test_compaction_stopped_between_its_renames_is_finished(spark, scratch, monkeypatch):
+    from tidepool.streaming import compaction
+    want = landed_in_pieces(spark, scratch, "compact_stop", hours=(1,))
+    args = (spark, "compact_stop", f"{scratch}/table", f"{scratch}/checkpoint")
+    move = compaction._move
+
+    def stop(fs, source, target):
+        if target.startswith(f"{scratch}/table/"):
+            raise RuntimeError("stopped between the renames")
+        move(fs, source, target)
+
+    monkeypatch.setattr(compaction, "_move", stop)
+    with pytest.raises(RuntimeError):
+        O.compact_landed(*args)
+    monkeypatch.undo()
+    land(spark, scratch, "compact_stop")  # the landing job starts again
+    assert users(spark, scratch) == want
+    assert files_per_hour(spark, f"{scratch}/table") == {"01": 1, "23": 1}

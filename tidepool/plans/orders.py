@@ -18,6 +18,7 @@ from ..operators import orders as O
 from ..operators.as_of import latest_at
 from ..sources.topic import distinct_records, landed_records, spread, typed_records
 from ..streaming import partition_commit as PC
+from ..streaming.compaction import finish_merges, merge_files, merged_hours
 from ..streaming.runner import start_foreach_batch, start_to_files, wait
 from ..streaming.seen_offsets import SeenOffsets
 from ..sinks.files import FileSystem, move_batch_files
@@ -151,6 +152,7 @@ def landing_rows(records: DataFrame) -> DataFrame:
 
 
 ROWS_PER_FILE = 5_000_000
+MERGED_ROWS_PER_FILE = 10_000_000
 # Held by a batch while it lands files below a path, and by a backfill of the same table.
 LANDING: defaultdict[str, Lock] = defaultdict(Lock)
 
@@ -196,7 +198,8 @@ def landing_batch_handler(spark: SparkSession, table: str, path: str, checkpoint
 
     def land(batch: DataFrame, batch_id: int) -> list:
         """Write the batch's new rows; returns the hours with their number of rows and latest time."""
-        again = F.col("dt").isin(_backfilled(spark, checkpoint, batch_id))
+        again = (F.col("dt").isin(_backfilled(spark, checkpoint, batch_id))
+                 | F.concat(F.lit("dt="), "dt", F.lit("/hr="), "hr").isin(merged_hours(spark, checkpoint, batch_id)))
         rows = landing_rows(spread(offsets.unseen(batch, batch_id))).where(~F.coalesce(again, F.lit(False))).persist()
         try:
             touched = rows.groupBy("dt", "hr").agg(F.count("*").alias("n"), F.max("log_ts").alias("m")).collect()
@@ -238,6 +241,8 @@ def start_hourly_landing(spark: SparkSession, source: DataFrame, table: str, pat
     and stops.
     """
     create_landing_table(spark, table, path)
+    with LANDING[path]:
+        finish_merges(spark, path, checkpoint)
     handler = landing_batch_handler(spark, table, path, checkpoint, after_write=after_write)
     return start_foreach_batch(source, handler, checkpoint, trigger=trigger)
 
@@ -271,14 +276,16 @@ def hourly_order_landing(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, path)
 
 
+def committed_partitions(spark: SparkSession, table: str, path: str) -> list[tuple[str, str]]:
+    fs = FileSystem(spark, path)
+    return [(dt, hr) for dt, hr in sorted(PC.registered_partitions(spark, table))
+            if fs.exists(f"{PC.partition_folder(path, dt, hr)}/_SUCCESS")]
+
+
 def partition_commits(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Partitions present in the landed table with row counts and commit status."""
     counts = read_landed(spark, path).groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("row_count"))
-    registered = PC.registered_partitions(spark, table)
-    fs = FileSystem(spark, path)
-    committed = [(dt, hr) for dt, hr in registered
-                 if fs.exists(f"{PC.partition_folder(path, dt, hr)}/_SUCCESS")]
-    marks = spark.createDataFrame(committed, "_dt string, _hr string").withColumn("_c", F.lit(True))
+    marks = spark.createDataFrame(committed_partitions(spark, table, path), "_dt string, _hr string").withColumn("_c", F.lit(True))
     return (counts.join(F.broadcast(marks), (F.col("dt") == F.col("_dt")) & (F.col("hr") == F.col("_hr")),
                         "left")
             .select("dt", "hr", "row_count", F.coalesce(F.col("_c"), F.lit(False)).alias("committed")))
@@ -326,3 +333,29 @@ def order_partition_backfill(spark: SparkSession, root: str, day: str = "2026-03
     backfill_day(spark, table, path, checkpoint, records, day)
     backfill_day(spark, table, path, checkpoint, records, day)
     return read_landed(spark, path)
+
+
+def compact_landed(spark: SparkSession, table: str, path: str, checkpoint: str,
+                   rows_per_file: int = MERGED_ROWS_PER_FILE) -> list[tuple[str, str]]:
+    """Merge the files of every committed hour into as few as ``rows_per_file`` allows.
+
+    The landing job may run meanwhile in the same application: its next batch waits. A second run
+    finds nothing to do. Returns the hours that were rewritten.
+    """
+    with LANDING[path]:
+        finish_merges(spark, path, checkpoint)
+        done = merge_files(spark, path, checkpoint, LANDED_SCHEMA, committed_partitions(spark, table, path),
+                           landed_offsets(spark, checkpoint).latest(), rows_per_file)
+    spark.catalog.refreshTable(table)
+    return done
+
+
+def order_partition_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, amount and data files of every committed hour after compaction."""
+    table, path, checkpoint = run_landing(spark, root, "order-partition-compaction")
+    compact_landed(spark, table, path, checkpoint)
+    committed = spark.createDataFrame(committed_partitions(spark, table, path), "dt string, hr string")
+    return (read_landed(spark, path).select("*", F.col("_metadata.file_path").alias("file"))
+            .groupBy("dt", "hr", "file").agg(F.count("*").alias("n"), F.sum("order_amount").alias("amount"))
+            .groupBy("dt", "hr").agg(F.sum("n").alias("row_count"), F.sum("amount").alias("amount_sum"), F.count("*").alias("files"))
+            .join(committed, ["dt", "hr"], "left_semi"))
