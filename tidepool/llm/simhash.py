@@ -149,8 +149,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     Documents are linked when their fingerprints differ in at most ``distance`` (0 to 3)
     bits; ``component_id`` is the smallest ``doc_id`` reachable over links, itself included.
     Texts without words (null, empty, blank) have fingerprint zero and are linked like any
-    other. Equal texts have equal fingerprints, which are compared once. An empty table gives
-    an empty result; other columns are ignored.
+    other. Equal texts have equal fingerprints, which are compared once. A row without ``doc_id``
+    joins the group of documents with its very fingerprint, if there are any, and else has no
+    group; it links no other documents. An empty table gives an empty result; other columns are ignored.
     """
     if not 0 <= distance <= 3:
         raise ValueError("halves find distances up to 3")
