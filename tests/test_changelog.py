@@ -8,7 +8,7 @@ import random
 from tidepool.operators import changelog as C
 from tidepool.sources.changefeed import table_events
 from tidepool.streaming.changelog_tables import ChangelogTables
-from tidepool.tables import CHANGE_EVENT
+from tidepool.tables import CHANGE_EVENT, SCORE_IMAGE
 
 from .helpers import bag
 
@@ -242,3 +242,21 @@ def test_daily_leaderboard_matches_per_day_queries(spark):
         board = C.leaderboard(C.current_rows(events.where(F.col("ts") < F.lit(end).cast("timestamp_ntz"))), 2)
         want += [(day, *r) for r in board.collect()]
     assert got == bag(want)
+
+
+def test_stream_of_many_keys_makes_no_python_call_per_key(spark, scratch):
+    from pyspark.sql import functions as F
+    from tidepool.plans.scores import start_changelog_stream
+    from tidepool.streaming.runner import wait
+    image = F.struct(F.col("id").cast("int").alias("id"), F.concat(F.lit("n"), F.col("id") % 5).alias("name"),
+                     F.lit("F").alias("gender"), F.lit(1.5).alias("score"))
+    row = spark.range(20_000).select(
+        F.col("id").alias("pos"), F.lit("r").alias("op"), F.lit(None).cast(SCORE_IMAGE).alias("before"),
+        image.alias("after"), F.lit("school").alias("db"), F.lit("exam_score").alias("tbl"), F.lit(T0).alias("ts"))
+    row.write.parquet(f"{scratch}/feed")
+    source = spark.readStream.schema(CHANGE_EVENT).parquet(f"{scratch}/feed")
+    query, tables = start_changelog_stream(spark, source, f"{scratch}/state", f"{scratch}/ck", trigger=None)
+    wait(query)
+    assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == []
+    got = C.with_sums(tables.totals.read_latest()).selectExpr("gender", "name", "sum_score", "row_count")
+    assert bag(got.collect()) == bag([("F", f"n{i}", 6000.0, 4000) for i in range(5)])
