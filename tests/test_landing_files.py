@@ -144,3 +144,16 @@ def test_compaction_stopped_between_its_renames_is_finished(spark, scratch, monk
     land(spark, scratch, "compact_stop")  # the landing job starts again
     assert users(spark, scratch) == want
     assert files_per_hour(spark, f"{scratch}/table") == {"01": 1, "23": 1}
+
+
+def test_backfill_decodes_only_what_may_fall_on_its_day(spark, scratch):
+    # Made-up payloads; the third one writes the first digit of its year as an escape.
+    times = ["2026-03-02 05:00:00", "2026-03-03 05:00:00", "\\u0032026-03-03 06:00:00"]
+    records = [(None, bytearray(f'{{"user_id":"u{i}","order_amount":1.0,"log_ts":"{t}"}}'.encode()), "orders", 0, i, DAY, 0)
+               for i, t in enumerate(times)]
+    spark.createDataFrame(records, TOPIC_RECORD).write.parquet(f"{scratch}/in/0")
+    stored = landed_records(spark, f"{scratch}/in/0")
+    assert sorted(r.offset for r in stored.where(O.may_fall_on("2026-03-03")).collect()) == [1, 2]
+    land(spark, scratch, "day_prefilter")
+    O.backfill_day(spark, "day_prefilter", f"{scratch}/table", f"{scratch}/checkpoint", stored, "2026-03-03")
+    assert users(spark, scratch) == [0, 1, 2]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session as S
@@ -200,7 +200,7 @@ def landing_batch_handler(spark: SparkSession, table: str, path: str, checkpoint
         """Write the batch's new rows; returns the hours with their number of rows and latest time."""
         again = (F.col("dt").isin(_backfilled(spark, checkpoint, batch_id))
                  | F.concat(F.lit("dt="), "dt", F.lit("/hr="), "hr").isin(merged_hours(spark, checkpoint, batch_id)))
-        rows = landing_rows(spread(offsets.unseen(batch, batch_id))).where(~F.coalesce(again, F.lit(False))).persist()
+        rows = landing_rows(offsets.unseen(spread(batch), batch_id)).where(~F.coalesce(again, F.lit(False))).persist()
         try:
             touched = rows.groupBy("dt", "hr").agg(F.count("*").alias("n"), F.max("log_ts").alias("m")).collect()
             staged = f"{checkpoint.rstrip('/')}/staging/batch-{batch_id:012d}"
@@ -303,6 +303,15 @@ def _backfilled(spark: SparkSession, checkpoint: str, batch_id: int) -> list[str
     return [day for day in fs.list_names(folder) if int(fs.read_text(f"{folder}/{day}")) >= batch_id]
 
 
+def may_fall_on(day: str) -> Column:
+    """False only for records whose payload can't have an event time on ``day``.
+
+    The day stands in the payload as it is, unless some of its characters are escaped.
+    """
+    text = F.col("value").cast("string")
+    return text.contains(day) | text.contains("\\")
+
+
 def backfill_day(spark: SparkSession, table: str, path: str, checkpoint: str, records: DataFrame, day: str) -> None:
     """Rebuild one day's partitions of the landed table from topic records, in batch.
 
@@ -313,7 +322,7 @@ def backfill_day(spark: SparkSession, table: str, path: str, checkpoint: str, re
     with LANDING[path]:
         offsets = landed_offsets(spark, checkpoint)
         last = offsets.latest()
-        rows = landing_rows(spread(offsets.seen(records, last + 1))).where(F.col("dt") == day).persist()
+        rows = landing_rows(offsets.seen(spread(records.where(may_fall_on(day))), last + 1)).where(F.col("dt") == day).persist()
         try:
             sizes = [(r["dt"], r["hr"], r["count"]) for r in rows.groupBy("dt", "hr").count().collect()]
             view = f"_backfill_{abs(hash((table, day))) % 10**8}"
