@@ -45,6 +45,10 @@ def test_order_scans_read_only_needed_columns(spark, sf01):
         assert "key:" not in schema and "timestampType" not in schema
 
 
+def test_order_payloads_are_parsed_once(spark, sf01):
+    assert plan(orders.order_json_ingest(spark, sf01)).count("parseJson(concat(") == 1
+
+
 def test_feed_filter_reaches_the_scan(spark, sf01):
     text = plan(scores.score_current_rows(spark, sf01))
     assert "PushedFilters: [IsNotNull(db), IsNotNull(tbl), EqualTo(db,school), EqualTo(tbl,exam_score)]" in text \

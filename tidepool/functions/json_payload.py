@@ -30,16 +30,35 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})([.]([0-9]{1,9}))?\z"
 
 
+def _before_digest(value: Column, digest: Column) -> Column:
+    """The payload parsed as the first of two array elements, the second being its digest."""
+    text = value.cast("string")
+    return F.when(value.isNotNull() & F.is_valid_utf8(text),
+                  F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))))
+
+
+def _object_of(pair: Column, digest: Column, fields: str) -> Column:
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == digest, F.try_variant_get(pair, "$[0]", fields))
+
+
 def payload_object(value: Column, fields: str = ORDER_STRUCT) -> Column:
     """The payload's top-level JSON object as a struct of variants, else NULL.
 
     The parser ignores what follows the first value. So the payload is parsed as the first of
     two array elements, before its own digest: only after a single value is the digest the second one.
     """
-    text, digest = value.cast("string"), F.md5(value)
-    pair = F.when(value.isNotNull() & F.is_valid_utf8(text),
-                  F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))))
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == digest, F.try_variant_get(pair, "$[0]", fields))
+    digest = F.md5(value)
+    return _object_of(_before_digest(value, digest), digest, fields)
+
+
+def with_payload_object(records: DataFrame, fields: str = ORDER_STRUCT) -> DataFrame:
+    """``records`` with ``_o``, the ``payload_object`` of ``value``.
+
+    Digest and parsed payload have projections of their own, so that each is computed once per record.
+    """
+    digest, pair = F.col("_digest"), F.col("_pair")
+    parsed = records.withColumn("_digest", F.md5("value")).withColumn("_pair", _before_digest(F.col("value"), digest))
+    return parsed.select(*records.columns, _object_of(pair, digest, fields).alias("_o"))
 
 
 # Strings, brackets, colons, commas, and what lies between them.
@@ -68,31 +87,31 @@ def top_level_token(text: Column, field: str) -> Column:
     return F.aggregate(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(1)), start, step, lambda done: done["found"])
 
 
-def variant_text(v: Column, text: Column, field: str) -> Column:
-    """A JSON string as is, a number or boolean as ``text`` writes it; objects, arrays, null: NULL."""
-    kind = F.schema_of_variant(v)
-    return (F.when(kind.rlike(NUMERIC_VARIANT), top_level_token(text, field))
-            .when(~(kind.startswith("OBJECT") | kind.startswith("ARRAY")), F.try_variant_get(v, "$", "string")))
+def field_parts(field: str) -> Column:
+    """The JSON type of a field of ``_o`` and its value as a string."""
+    v = F.col(f"_o.{field}")
+    return F.struct(F.schema_of_variant(v).alias("kind"), F.try_variant_get(v, "$", "string").alias("text"))
+
+
+def json_text(kind: Column, text: Column, payload: Column, field: str) -> Column:
+    """A JSON string as is, a number or boolean as ``payload`` writes it; objects, arrays, null: NULL."""
+    return (F.when(kind == "STRING", text)
+            .when(kind.rlike(NUMERIC_VARIANT), top_level_token(payload, field))
+            .when(~(kind.startswith("OBJECT") | kind.startswith("ARRAY")), text))
 
 
-def variant_decimal_number(v: Column) -> Column:
+def json_decimal_number(kind: Column, text: Column, v: Column) -> Column:
     """A JSON number, or a string holding a decimal number, as a double."""
-    kind = F.schema_of_variant(v)
-    text = F.try_variant_get(v, "$", "string")
-    return (F.when(kind.rlike(NUMERIC_VARIANT), F.try_variant_get(v, "$", "double"))
-             .when((kind == "STRING") & text.rlike(DECIMAL_TEXT), text.try_cast("double")))
+    return (F.when(kind == "STRING", F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")))
+             .when(kind.rlike(NUMERIC_VARIANT), F.try_variant_get(v, "$", "double")))
 
 
-def variant_timestamp_ms(v: Column) -> Column:
+def json_timestamp_ms(kind: Column, text: Column) -> Column:
     """A local date-time string as TIMESTAMP_NTZ truncated to milliseconds."""
-    kind = F.schema_of_variant(v)
-    text = F.try_variant_get(v, "$", "string")
-    date = F.regexp_extract(text, TIMESTAMP_TEXT, 1)
-    time = F.regexp_extract(text, TIMESTAMP_TEXT, 2)
-    fraction = F.rpad(F.substring(F.regexp_extract(text, TIMESTAMP_TEXT, 4), 1, 3), 3, "0")
-    canonical = F.concat(date, F.lit(" "), time, F.lit("."), fraction)
-    return F.when((kind == "STRING") & text.rlike(TIMESTAMP_TEXT),
-                  canonical.try_cast("timestamp_ntz"))
+    # The pattern fixes where date, time and fraction stand.
+    fraction = F.rpad(F.substring(text, 21, 3), 3, "0")
+    canonical = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8), F.lit("."), fraction)
+    return F.when((kind == "STRING") & text.rlike(TIMESTAMP_TEXT), canonical.try_cast("timestamp_ntz"))
 
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -106,15 +125,17 @@ def decode_orders(records: DataFrame, channel: bool = False) -> DataFrame:
     optimizer cannot move below the parse. ``channel`` adds the sales channel to the fields.
     """
     accept_repeated_names(records.sparkSession)
-    text = F.col("value").cast("string")
-    parsed = records.select("topic", "partition", "offset", "value",
-                            payload_object(F.col("value")).alias("_o"))
-    extra = [variant_text(F.col("_o.channel"), text, "channel").alias("channel")] if channel else []
+    payload = F.col("value").cast("string")
+    names = ["user_id", "order_amount", "log_ts", *(["channel"] if channel else [])]
+    parsed = with_payload_object(records.select("topic", "partition", "offset", "value"))
+    fields = parsed.select("*", *[field_parts(name).alias(f"_{name}") for name in names])
+    part = lambda name: (F.col(f"_{name}.kind"), F.col(f"_{name}.text"))
+    extra = [json_text(*part("channel"), payload, "channel").alias("channel")] if channel else []
     order = F.when(F.col("_o").isNotNull(), F.struct(
-        variant_text(F.col("_o.user_id"), text, "user_id").alias("user_id"),
-        variant_decimal_number(F.col("_o.order_amount")).alias("order_amount"),
-        variant_timestamp_ms(F.col("_o.log_ts")).alias("log_ts"), *extra))
-    return parsed.select("topic", "partition", "offset", "value", order.alias("order"))
+        json_text(*part("user_id"), payload, "user_id").alias("user_id"),
+        json_decimal_number(*part("order_amount"), F.col("_o.order_amount")).alias("order_amount"),
+        json_timestamp_ms(*part("log_ts")).alias("log_ts"), *extra))
+    return fields.select("topic", "partition", "offset", "value", order.alias("order"))
 
 
 def accepted_orders(records: DataFrame, dedupe: bool = True, channel: bool = False) -> DataFrame:
