@@ -61,6 +61,20 @@ def test_phrases_equal_brute_force_however_the_tree_is_divided(docs, longest, bu
     assert sorted(map(tuple, found.collect())) == phrases_by_brute_force(texts_of(docs, "lang"), longest, 3, top)
 
 
+def test_phrases_of_many_groups_are_counted_in_several_passes(docs, monkeypatch):
+    saved, stored = phrases.saved, []
+
+    def counted(df, label):
+        table = saved(df, label)
+        if label == "phrase-counts":
+            stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(phrases, "saved", counted)
+    phrases.collocations(docs, 3, least=3, budget=20).collect()
+    assert len(stored) > 1 and max(stored) < 0.6 * sum(stored)
+
+
 def test_scores_of_very_frequent_phrases_are_exact(spark):
     row = spark.sql(f"SELECT {phrases.SCORE} AS score FROM VALUES (3000000000007L, 3000000000011L, 3000000000011L) AS t(a, l, r)").first()
     assert row.score == 1_000_000 * 3000000000007 ** 2 // 3000000000011 ** 2

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .shared import first_of_groups, saved
+from .shared import first_of_groups, free_shuffles, saved
 
 PIECE = re.compile(rb"[^.,;:!?\x0a-\x0d]+")
 WORDS = 1 << 18  # words whose suffixes a task adds up before it hands them on
 BUDGET = 250_000  # suffixes of a group, which its task holds in memory
+PASSES = 4  # shares of the groups that are exchanged one after another, to use less disk at a time
+GROUPS_PER_PASS = 64  # at least, so that small corpora take one pass
 
 
 class _Suffixes:
@@ -141,11 +144,15 @@ def phrase_counts(suffixes: DataFrame, longest: int, least: int, budget: int = B
     # Prefixes fill half of the budget on average, so a group with a large one still fits.
     groups = 1 + 2 * suffixes.count() // budget
     packed = rows.withColumn("group", F.pmod(F.xxhash64("lang", "prefix"), F.lit(groups)))
-    found = (packed.select("group", "lang", "suffix", "n", "depth").groupBy("group")
-             .applyInArrow(_subtree(longest, least), "lang string, phrase string, words int, n long"))
-    for counts in extended:
-        found = found.union(counts.where(F.col("n") >= least))
-    return found
+    passes = min(PASSES, -(-groups // GROUPS_PER_PASS))
+    found = []
+    for i in range(passes):
+        if passes > 1:
+            free_shuffles(suffixes.sparkSession)
+        share = packed.where(F.col("group") % passes == i).select("group", "lang", "suffix", "n", "depth")
+        found.append(saved(share.groupBy("group").applyInArrow(
+            _subtree(longest, least), "lang string, phrase string, words int, n long"), "phrase-counts"))
+    return reduce(DataFrame.union, found + [counts.where(F.col("n") >= least) for counts in extended])
 
 
 # In decimals, since the products may pass 64 bits.
@@ -169,7 +176,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     suffixes = saved(texts.mapInArrow(_collect(longest), "lang string, suffix string, n long"), "suffixes")
-    counts = saved(phrase_counts(suffixes, longest, least, budget), "phrase-counts")
+    counts = phrase_counts(suffixes, longest, least, budget)
     phrases = counts.where("words > 1").withColumnRenamed("n", "a")
     cuts = (phrases.select("lang", "phrase", "a", "words", F.explode(F.expr("sequence(1, words - 1)")).alias("k"))
             .select("lang", "phrase", "a", "k", F.expr("substring_index(phrase, ' ', k)").alias("left"),
