@@ -73,6 +73,12 @@ def test_passages_equal_brute_force(docs):
     assert sorted(map(tuple, passage_dedup.remove_repeated_passages(docs).collect())) == want
 
 
+def test_words_end_where_the_joined_text_has_spaces():
+    for text in (None, "", " \t", "x", " né\x0bü\u2028b  \U0001f600 ", "a b c"):
+        words = passage_dedup.Words(text)
+        assert words.ends.tolist() == [len(b" ".join(words.words[:i + 1])) + 1 for i in range(len(words))]
+
+
 def test_passages_of_documents_without_id_go_only_when_they_recur(spark):
     # Made up: texts of distinct words, some with a phrase or a passage of others.
     words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))

@@ -34,18 +34,18 @@ class Words:
         self.words = (text or "").encode().split()
         self.joined = b" " + b" ".join(self.words) + b" "
         # Place of the space after each word.
-        self.ends = np.cumsum([len(w) + 1 for w in self.words], dtype=np.int64)
+        self.ends = np.flatnonzero(np.frombuffer(self.joined, np.uint8) == ord(" "))[1:len(self.words) + 1]
 
     def __len__(self) -> int:
         return len(self.words)
 
     def hashes(self, size: int) -> np.ndarray:
         """A hash of every run of ``size`` words."""
-        digest = xxhash.xxh64_intdigest
-        one = np.fromiter((digest(w) for w in self.words), np.uint64, len(self.words))
+        one = np.fromiter(map(xxhash.xxh64_intdigest, self.words), np.uint64, len(self.words))
         out = np.zeros(max(0, len(one) - size + 1), np.uint64)
         for i in range(size):
-            out = out * FACTOR + one[i:i + len(out)]
+            out *= FACTOR
+            out += one[i:i + len(out)]
         return (out ^ out >> np.uint64(29)) * FACTOR
 
     def phrases(self, window: int) -> list[bytes]:
