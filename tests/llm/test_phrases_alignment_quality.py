@@ -107,6 +107,18 @@ def alignment_by_brute_force(texts):
     return out
 
 
+def test_byte_level_words_are_encoded_together():
+    side, calls = token_alignment.byte_side(queries.byte_vocabulary()), []
+    counted = token_alignment.Side(side.surfaces, lambda texts: calls.append(len(texts)) or side.encode(texts), side.joins)
+    words = ["Red", "néon", "don't", "日本語", "x\x01", "a\nb", "42", "#$%", "\U0001f600"] * 20
+    ids, counts = counted.ids(words)
+    assert calls == [1]
+    alone = side.encode(words)
+    assert ids.tolist() == [i for one in alone for i in one] and counts.tolist() == list(map(len, alone))
+    ids, counts = counted.ids(["a", "b ", " c", "d\n"])
+    assert calls == [1, 4] and counts.tolist() == [len(one) for one in side.encode(["a", "b ", " c", "d\n"])]
+
+
 @pytest.mark.parametrize("frequent", [1 << 21, 20, 0])
 def test_alignment_equals_brute_force(docs, frequent):
     rows = texts_of(docs, "doc_id")

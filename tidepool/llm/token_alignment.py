@@ -31,6 +31,7 @@ _BOUNDARY = re.compile(rf"(?<=[^\s{SPACE}]) (?=[^\s{SPACE}])")
 _OTHER_SPACES = re.compile(rf"\s\s|{SPACE}")
 LANE = 256  # tokens after which a long document takes another place in the state array
 TOKENS = 1 << 16  # tokens of one side that are merged together
+RUN = 256  # words that are encoded together
 PAIRS = 1 << 19  # pairs that a task collects before it adds them up
 FREQUENT = 1 << 21  # pairs whose counts every task receives; 17 bytes each
 
@@ -52,10 +53,13 @@ def words_of(text: str | None) -> list[str]:
 
 
 class Side:
-    """One tokenizer: the bytes of its tokens, and a function that encodes words with a space before each."""
+    """One tokenizer: the bytes of its tokens, and a function that encodes words with a space before each.
 
-    def __init__(self, surfaces: list[bytes], encode):
-        self.surfaces, self.encode = surfaces, encode
+    With ``joins``, it encodes many words faster as one text than one by one.
+    """
+
+    def __init__(self, surfaces: list[bytes], encode, joins: bool = False):
+        self.surfaces, self.encode, self.joins = surfaces, encode, joins
         self.sizes = np.array([len(s) for s in surfaces], np.int64)
 
     def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,10 +67,37 @@ class Side:
 
         A word whose tokens do not hold exactly its bytes gets the single id -1.
         """
+        if not self.joins:
+            return self._apart(words)
+        runs = [words[i:i + RUN] for i in range(0, len(words), RUN)]
+        found = [self._together(run) or self._apart(run) for run in runs]
+        return np.concatenate([ids for ids, _ in found]), np.concatenate([counts for _, counts in found])
+
+    def _text(self, ids) -> bytes:
+        return b"".join(map(self.surfaces.__getitem__, ids))
+
+    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of words encoded as one text, or none if they have to be encoded apart."""
+        text = f" {' '.join(words)} "
+        if _OTHER_SPACES.search(text):
+            return None
+        ids, = self.encode([text[1:-1]])
+        text = text.encode()
+        if self._text(ids) != text[:-1]:
+            return None
+        ids = np.array(ids, np.int32)
+        sizes = self.sizes[ids]
+        token_ends = np.cumsum(sizes)
+        word_ends = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" "))[1:]
+        last = np.searchsorted(token_ends, word_ends)
+        if len(last) != len(words) or not sizes.all() or (token_ends[last] != word_ends).any():
+            return None
+        return ids, np.diff(last, prepend=-1)
+
+    def _apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = self.encode(words)
-        text = lambda ids: b"".join(map(self.surfaces.__getitem__, ids))
-        if text(chain.from_iterable(found)) != "".join(f" {word}" for word in words).encode():
-            found = [ids if text(ids) == f" {word}".encode() else [-1] for word, ids in zip(words, found)]
+        if self._text(chain.from_iterable(found)) != "".join(f" {word}" for word in words).encode():
+            found = [ids if self._text(ids) == f" {word}".encode() else [-1] for word, ids in zip(words, found)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
         return np.array(list(chain.from_iterable(found)), np.int32), counts
 
@@ -111,7 +142,7 @@ def byte_side(vocabulary: str) -> Side:
     names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
     surfaces = [bytes(letters[c] for c in name) if all(c in letters for c in name) else b"" for name in names]
     return Side(surfaces, lambda words: [found.ids for found in tokenizer.encode_batch_fast(
-        [f" {word}" for word in words], add_special_tokens=False)])
+        [f" {word}" for word in words], add_special_tokens=False)], joins=True)
 
 
 @lru_cache(maxsize=2)
