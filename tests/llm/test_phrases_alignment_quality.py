@@ -75,6 +75,21 @@ def test_phrases_of_many_groups_are_counted_in_several_passes(docs, monkeypatch)
     assert len(stored) > 1 and max(stored) < 0.6 * sum(stored)
 
 
+def test_large_prefixes_are_found_without_joining_suffixes(docs, monkeypatch):
+    saved, plans, found = phrases.saved, [], []
+
+    def planned(df, label):
+        table = saved(df, label)
+        if label == "large-prefixes":
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+            found.extend(row.prefix.count(" ") + 1 for row in table.collect())
+        return table
+
+    monkeypatch.setattr(phrases, "saved", planned)
+    phrases.collocations(docs, 3, least=3, budget=20).collect()
+    assert set(found) == {1, 2} and not any("Join" in plan for plan in plans)
+
+
 def test_scores_of_very_frequent_phrases_are_exact(spark):
     row = spark.sql(f"SELECT {phrases.SCORE} AS score FROM VALUES (3000000000007L, 3000000000011L, 3000000000011L) AS t(a, l, r)").first()
     assert row.score == 1_000_000 * 3000000000007 ** 2 // 3000000000011 ** 2

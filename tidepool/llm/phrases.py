@@ -2,14 +2,16 @@
 
 Every word starts a suffix of its piece of text, cut after ``longest`` words. The tree of all
 suffixes has the number of occurrences of every phrase, but fits no task. It is therefore divided by
-the words that suffixes start with: prefixes are counted, those with more suffixes than a task may hold
+the words that suffixes start with: prefixes with more suffixes than a task may hold
 are extended by another word, and prefixes are packed into groups of that size. Each group
-builds its own subtree and reads the counts of phrases from the totals of its leaves.
+builds its own subtree and reads the counts of phrases from the totals of its leaves. Phrases above an
+extended prefix have leaves in several groups, whose totals are added up.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -24,9 +26,12 @@ from .shared import first_of_groups, free_shuffles, saved
 
 PIECE = re.compile(rb"[^.,;:!?\x0a-\x0d]+")
 WORDS = 1 << 18  # words whose suffixes a task adds up before it hands them on
+REPORTED = 8  # suffixes that a prefix needs among ``WORDS`` words for its size to be handed on
 BUDGET = 250_000  # suffixes of a group, which its task holds in memory
 PASSES = 4  # shares of the groups that are exchanged one after another, to use less disk at a time
+SHARES = 12  # of the first words, which any number of passes up to ``PASSES`` divides
 GROUPS_PER_PASS = 64  # at least, so that small corpora take one pass
+COLLECTED = "lang string, suffix string, n long, share int"
 
 
 class _Suffixes:
@@ -69,11 +74,28 @@ class _Suffixes:
             words = pa.array([None, *self.ids[lang]], pa.binary())
             parts = [words.take(pa.array(column[first])) for column in columns]
             suffix = pc.binary_join_element_wise(*parts, b" ", null_handling="skip")
-            yield pa.record_batch([pa.array([lang] * len(first), pa.string()), suffix.cast(pa.string()), pa.array(counts)],
-                                  ["lang", "suffix", "n"])
+            seed = zlib.crc32(lang.encode())
+            shares = np.array([0, *(zlib.crc32(word, seed) % SHARES for word in self.ids[lang])], np.int32)
+            yield _collected(lang, suffix, counts, pa.array(shares[columns[0][first]]))
+            # Suffixes are in the order of their words, so those of a prefix stand together.
+            new = np.arange(len(first)) == 0
+            for depth in range(1, self.longest):
+                last = columns[depth - 1][first]
+                new[1:] |= last[1:] != last[:-1]
+                starts = np.flatnonzero(new)
+                sizes = np.diff(starts, append=len(first))
+                often = (sizes >= REPORTED) & (last[starts] > 0)
+                where = pa.array(starts[often])
+                prefix = pc.binary_join_element_wise(*(part.take(where) for part in parts[:depth]), b" ")
+                yield _collected(lang, prefix, sizes[often], pa.nulls(len(where), pa.int32()))
         self.clear()
 
 
+def _collected(lang: str, suffix: pa.Array, n: np.ndarray, share: pa.Array) -> pa.RecordBatch:
+    langs = pa.repeat(pa.scalar(lang, pa.string()), len(suffix))
+    return pa.record_batch([langs, suffix.cast(pa.string()), pa.array(n, pa.int64()), share], ["lang", "suffix", "n", "share"])
+
+
 def _collect(longest: int):
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _Suffixes(longest)
@@ -92,7 +114,8 @@ def _subtree(longest: int, least: int):
     """Counts of the phrases that start with the prefixes of one group.
 
     The tree grows by one word a level: a node is a parent and a word, and its count is the
-    total of the leaves below it. Levels above a row's own prefix are shared with other groups and left out.
+    total of the leaves below it. Levels above a row's own prefix are shared with other groups, so their
+    counts are not ``whole``.
     """
     def subtree(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
@@ -110,11 +133,12 @@ def _subtree(longest: int, least: int):
             _, first, node = np.unique(node * (ids.max() + 1) + ids[offsets[at] + level - 1],
                                        return_index=True, return_inverse=True)
             total = np.bincount(node, counts[at], len(first)).astype(np.int64)
-            kept = (total >= least) & (depth[at[first]] <= level)
+            whole = depth[at[first]] <= level
+            kept = (total >= least) | ~whole
             where = pa.array(at[first[kept]])
             phrase = pc.binary_join(pc.list_slice(words.take(where), 0, level), " ")
             out.append(pa.table([rows["lang"].take(where), phrase, pa.array(np.full(len(where), level, np.int32)),
-                                 pa.array(total[kept])], ["lang", "phrase", "words", "n"]))
+                                 pa.array(total[kept]), pa.array(whole[kept])], ["lang", "phrase", "words", "n", "whole"]))
         return pa.concat_tables(out)
     return subtree
 
@@ -126,33 +150,34 @@ def _first_words(text: str, number: int) -> Column:
 def phrase_counts(suffixes: DataFrame, longest: int, least: int, budget: int = BUDGET) -> DataFrame:
     """``lang, phrase, words, n`` of all phrases of up to ``longest`` words that occur ``least`` times.
 
-    ``suffixes`` is a stored table of ``lang, suffix, n``, in which suffixes may recur.
+    ``suffixes`` is a stored table of ``lang, suffix, n, share``, in which suffixes may recur. Rows without a ``share``
+    hold a prefix and the number of its suffixes in a part of the corpus.
     """
-    rows = suffixes.withColumn("prefix", _first_words("suffix", 1)).withColumn("depth", F.lit(1))
-    extended = []
-    for depth in range(1, longest):
-        # At most total / budget prefixes, whose counts are known from here.
-        large = saved(rows.where(F.col("depth") == depth).groupBy("lang", "prefix")
-                      .agg(F.sum("n").alias("n"), F.count("*").alias("size")).where(F.col("size") > budget), "large-prefixes")
-        if large.isEmpty():
-            break
-        extended.append(large.select("lang", F.col("prefix").alias("phrase"), F.lit(depth).alias("words"), "n"))
-        marked = rows.join(large.select("lang", "prefix", F.lit(True).alias("large")), ["lang", "prefix"], "left")
-        rows = marked.select("lang", "suffix", "n",
-                             F.when(F.col("large"), _first_words("suffix", depth + 1)).otherwise(F.col("prefix")).alias("prefix"),
-                             F.when(F.col("large"), depth + 1).otherwise(F.col("depth")).alias("depth"))
+    # At most longest * total / budget prefixes.
+    large = saved(suffixes.where("share IS NULL").groupBy("lang", F.col("suffix").alias("prefix"))
+                  .agg(F.sum("n").alias("size")).where(F.col("size") > budget).select("lang", "prefix"), "large-prefixes")
+    total = suffixes.where("share IS NOT NULL").count()
     # Prefixes fill half of the budget on average, so a group with a large one still fits.
-    groups = 1 + 2 * suffixes.count() // budget
-    packed = rows.withColumn("group", F.pmod(F.xxhash64("lang", "prefix"), F.lit(groups)))
+    groups = 1 + 2 * total // budget
     passes = min(PASSES, -(-groups // GROUPS_PER_PASS))
     found = []
     for i in range(passes):
         if passes > 1:
             free_shuffles(suffixes.sparkSession)
-        share = packed.where(F.col("group") % passes == i).select("group", "lang", "suffix", "n", "depth")
-        found.append(saved(share.groupBy("group").applyInArrow(
-            _subtree(longest, least), "lang string, phrase string, words int, n long"), "phrase-counts"))
-    return reduce(DataFrame.union, found + [counts.where(F.col("n") >= least) for counts in extended])
+        rows = (suffixes.where(F.col("share") % passes == i)
+                .select("lang", "suffix", "n", _first_words("suffix", 1).alias("prefix"), F.lit(1).alias("depth")))
+        for depth in range(1, longest):
+            marked = rows.join(F.broadcast(large.withColumn("large", F.lit(True))), ["lang", "prefix"], "left")
+            extended = F.col("large") & (F.col("depth") == depth)
+            rows = marked.select("lang", "suffix", "n",
+                                 F.when(extended, _first_words("suffix", depth + 1)).otherwise(F.col("prefix")).alias("prefix"),
+                                 F.when(extended, depth + 1).otherwise(F.col("depth")).alias("depth"))
+        group = F.pmod(F.xxhash64("lang", "prefix"), F.lit(-(-groups // passes))).alias("group")
+        found.append(saved(rows.select(group, "lang", "suffix", "n", "depth").groupBy("group").applyInArrow(
+            _subtree(longest, least), "lang string, phrase string, words int, n long, whole boolean"), "phrase-counts"))
+    counts = reduce(DataFrame.union, found)
+    shared = counts.where("NOT whole").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return counts.where("whole").drop("whole").union(shared)
 
 
 # In decimals, since the products may pass 64 bits.
@@ -175,7 +200,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int
     other columns are ignored.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    suffixes = saved(texts.mapInArrow(_collect(longest), "lang string, suffix string, n long"), "suffixes")
+    suffixes = saved(texts.mapInArrow(_collect(longest), COLLECTED), "suffixes")
     counts = phrase_counts(suffixes, longest, least, budget)
     phrases = counts.where("words > 1").withColumnRenamed("n", "a")
     cuts = (phrases.select("lang", "phrase", "a", "words", F.explode(F.expr("sequence(1, words - 1)")).alias("k"))
@@ -194,6 +219,6 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int
             .where(F.col("longer").isNull() | (100 * F.col("longer") < inside * F.col("a")))
             .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    total = suffixes.groupBy("lang").agg(F.sum("n").alias("n"))
+    total = suffixes.where("share IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("n"))
     return (first_of_groups(kept, ["lang"], order, top).join(total, "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
