@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from .shared import first_of_groups, free_shuffles, saved
 
 PIECE = re.compile(rb"[^.,;:!?\x0a-\x0d]+")
-WORDS = 1 << 18  # words whose suffixes a task adds up before it hands them on
+WORDS = 1 << 19  # words whose suffixes a task adds up before it hands them on
 REPORTED = 8  # suffixes that a prefix needs among ``WORDS`` words for its size to be handed on
-BUDGET = 250_000  # suffixes of a group, which its task holds in memory
+BUDGET = 500_000  # suffixes of a group, which its task holds in memory
 PASSES = 4  # shares of the groups that are exchanged one after another, to use less disk at a time
 SHARES = 12  # of the first words, which any number of passes up to ``PASSES`` divides
-GROUPS_PER_PASS = 64  # at least, so that small corpora take one pass
+GROUPS_PER_PASS = 32  # at least, so that small corpora take one pass
 COLLECTED = "lang string, suffix string, n long, share int"
 
 
@@ -117,14 +117,17 @@ def _subtree(longest: int, least: int):
     total of the leaves below it. Levels above a row's own prefix are shared with other groups, so their
     counts are not ``whole``.
     """
-    def subtree(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
+    def subtree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        rows = pa.Table.from_batches(batches).combine_chunks()
         words = pc.split_pattern(rows["suffix"], " ").combine_chunks()
         offsets = words.offsets.to_numpy().astype(np.int64)
         ids = words.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
         node = rows["lang"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
         counts, depth = rows["n"].to_numpy(), rows["depth"].to_numpy()
-        at, out = np.arange(len(node)), []
+        at = np.arange(len(node))
         for level in range(1, longest + 1):
             deep = offsets[at + 1] - offsets[at] >= level
             at, node = at[deep], node[deep]
@@ -137,9 +140,8 @@ def _subtree(longest: int, least: int):
             kept = (total >= least) | ~whole
             where = pa.array(at[first[kept]])
             phrase = pc.binary_join(pc.list_slice(words.take(where), 0, level), " ")
-            out.append(pa.table([rows["lang"].take(where), phrase, pa.array(np.full(len(where), level, np.int32)),
-                                 pa.array(total[kept]), pa.array(whole[kept])], ["lang", "phrase", "words", "n", "whole"]))
-        return pa.concat_tables(out)
+            yield pa.record_batch([rows["lang"].combine_chunks().take(where), phrase, pa.array(np.full(len(where), level, np.int32)),
+                                   pa.array(total[kept]), pa.array(whole[kept])], ["lang", "phrase", "words", "n", "whole"])
     return subtree
 
 
@@ -172,8 +174,9 @@ def phrase_counts(suffixes: DataFrame, longest: int, least: int, budget: int = B
             rows = marked.select("lang", "suffix", "n",
                                  F.when(extended, _first_words("suffix", depth + 1)).otherwise(F.col("prefix")).alias("prefix"),
                                  F.when(extended, depth + 1).otherwise(F.col("depth")).alias("depth"))
-        group = F.pmod(F.xxhash64("lang", "prefix"), F.lit(-(-groups // passes))).alias("group")
-        found.append(saved(rows.select(group, "lang", "suffix", "n", "depth").groupBy("group").applyInArrow(
+        # A partition is a group, so its rows need no sorting.
+        grouped = rows.repartition(-(-groups // passes), "lang", "prefix").select("lang", "suffix", "n", "depth")
+        found.append(saved(grouped.mapInArrow(
             _subtree(longest, least), "lang string, phrase string, words int, n long, whole boolean"), "phrase-counts"))
     counts = reduce(DataFrame.union, found)
     shared = counts.where("NOT whole").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
